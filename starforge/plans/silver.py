@@ -17,7 +17,6 @@ from starforge.operators.quality import valid_emails
 from starforge.operators.quantiles import band, exact_quantiles, flag_at_least
 from starforge.operators.ranking import dense_rank_desc
 from starforge.sources.feeds import FEED_COLUMNS
-from starforge.session import checkpoint_root
 from starforge.sources.tables import Warehouse
 
 ORDER_CUTS = (0.33, 0.66)
@@ -122,13 +121,7 @@ def append_new_products(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """
     fn = register_discount_function(wh.spark, "silver")
     rows = product_rows(feed, discount=F.expr(f"{fn}(price)"))
-    if wh.exists("silver", "products"):
-        stored = wh.read("silver", "products").select("product_id")
-        rows = rows.join(stored, "product_id", "left_anti")
-    # Materialize before appending: the anti-join reads the folder being appended to.
-    checkpoint_root(wh.spark)
-    rows = rows.checkpoint(eager=True)
-    wh.append(rows, "silver", "products")
+    wh.append_new(rows, "silver", "products", ["product_id"])
     return wh.read("silver", "products")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
 from starforge.sources import fs
 
 SNAPSHOT_PREFIX = "v"
@@ -67,13 +68,8 @@ class Warehouse:
     def register(self, layer: str, name: str) -> None:
         """Create the layer schema if absent and point ``layer.name`` at the current snapshot."""
         path = self.current_path(layer, name)
-        if path is None:
-            return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(
-            f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema 'true') "
-            f"LOCATION '{path}'")
+        if path is not None:
+            register_location(self.spark, layer, name, path)
 
     # ---- writes ----------------------------------------------------------------------------
     def _write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
@@ -111,6 +107,25 @@ class Warehouse:
         self.register(layer, name)
         return path
 
+    def append_new(self, df: DataFrame, layer: str, name: str, keys: list[str]) -> str | None:
+        """Insert-only load: append the rows whose key the table lacks; never update.
+
+        ``df`` must hold one row per key; rows with a NULL key are skipped.  The new rows are
+        materialized (checkpoint) before the append because they are computed from the very
+        folder being appended to.  Rerunning with the same input appends nothing.
+        """
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        rows = df.filter(not_null)
+        if self.exists(layer, name):
+            rows = rows.join(self.read(layer, name).select(*keys), keys, "left_anti")
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint(eager=True)
+        if self.exists(layer, name) and rows.isEmpty():
+            return self.current_path(layer, name)
+        return self.append(rows, layer, name)
+
     def upsert(self, df: DataFrame, layer: str, name: str, keys: list[str]) -> str:
         """Keyed upsert: matched rows take every column of the new row, new keys are inserted,
         target rows without a match stay.  Nothing is deleted.  ``df`` must hold one row per key.
@@ -121,6 +136,17 @@ class Warehouse:
         return self._write_snapshot(upsert_rows(target, df, keys), layer, name)
 
 
+def register_location(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Create schema ``layer`` if absent and (re)point table ``layer.name`` at a Parquet folder.
+
+    The table is external: dropping the old definition never touches its files.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema 'true') "
+              f"LOCATION '{path}'")
+
+
 def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``target`` after upserting ``source`` (one row per key) on ``keys``.
 
