@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,8 @@ def _read_files(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """Read a batch of files; files are grouped by footer schema only when their types clash."""
     try:
         return [spark.read.option("mergeSchema", "true").parquet(*paths)]
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
+        # Type clash between files: read each footer schema and keep each group separate.
         groups: dict[str, list[str]] = {}
         for path in paths:
             groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
