@@ -54,3 +54,18 @@ def scd1_merge(source: DataFrame, target: DataFrame | None, keys: list[str], sur
     return (matched.select(*out_cols)
             .unionByName(inserted.select(*out_cols))
             .unionByName(untouched, allowMissingColumns=True))
+
+
+def lookup_keys(fact: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """Add dimension keys to a fact with left equi-joins on the business key.
+
+    ``lookups`` holds ``(dimension, fact_column, dimension_column, key_column)``; the dimension
+    must have one row per business key.  A fact row without a match keeps a NULL key, so the
+    fact never loses or multiplies rows.
+    """
+    out = fact
+    for dim, fact_col, dim_col, key_col in lookups:
+        pairs = dim.select(F.col(dim_col).alias("__lookup"), F.col(key_col).alias(key_col))
+        out = (out.join(pairs, out[fact_col] == pairs["__lookup"], "left")
+                  .drop("__lookup"))
+    return out

@@ -5,12 +5,13 @@ NULL and NaN are ignored.  Exact quantiles normally gather every value in one pl
 work stays distributed and only a proven-small result reaches the driver:
 
 1. count the n valid values and fix each target rank exactly (rational arithmetic);
-2. while a target's candidate range holds more than ``collect_limit`` rows, narrow it with a
-   ``percentile_approx`` sketch computed inside the range (rank error at most 1/accuracy of the
-   range) and count the rows that fall below the new range -- each pass shrinks the range by
-   about ``accuracy / 6``;
-3. aggregate the remaining candidate ranges to (value, count) pairs -- at most ``collect_limit``
-   rows per target -- and walk their cumulative counts to the target rank.
+2. while a target's candidate range holds more than about ``collect_limit / 2`` distinct values,
+   narrow it with a ``percentile_approx`` sketch computed inside the range (rank error at most
+   1/accuracy of the range) and count the rows that fall below the new range -- each pass
+   shrinks the range by about ``accuracy / 6``; ties collapse, so a value held by a third of
+   all rows costs nothing extra;
+3. aggregate the remaining candidate ranges to (value, count) pairs -- a bounded number of rows
+   per target -- and walk their cumulative counts to the target rank.
 
 Bands then compare each row with the cut literals: a projection, no join and no shuffle.
 """

@@ -17,7 +17,7 @@ from starforge.functions.expressions import discounted_price
 from starforge.operators.dedupe import greatest_first, latest_arrival, latest_per_key
 from starforge.operators.history import scd2_versions, valid_at
 from starforge.operators.keys import assign_surrogate_keys
-from starforge.operators.merge import scd1_merge
+from starforge.operators.merge import lookup_keys, scd1_merge
 from starforge.operators.quality import expect_all_or_drop, valid_emails
 from starforge.plans.silver import clean_customer_columns
 from starforge.sources.feeds import FEED_COLUMNS
@@ -145,16 +145,14 @@ def fact_rows(silver_orders: DataFrame, dim_customers: DataFrame, current: DataF
     the dimension's business key; Spark broadcasts a dimension only when AQE measures it small,
     and splits a hot customer's partition with its skew-join handling otherwise.
     """
-    orders = latest_orders(silver_orders)
-    customer_keys = dim_customers.select("customer_id", "DimCustomerKey")
+    orders = latest_orders(silver_orders).withColumn(
+        "__cat", F.coalesce(F.col("order_category"), F.lit(CATEGORY_DEFAULT)))
     product_keys = current.select("product_id", F.col("product_id").alias("DimProductKey"))
-    category_keys = dim_category.select(F.col("order_category").alias("__cat"), "DimCategoryKey")
-    fact = (orders.join(customer_keys, "customer_id", "left")
-                  .join(product_keys, "product_id", "left")
-                  .withColumn("__cat", F.coalesce(F.col("order_category"),
-                                                  F.lit(CATEGORY_DEFAULT)))
-                  .join(category_keys, "__cat", "left")
-                  .drop("__cat"))
+    fact = lookup_keys(orders, [
+        (dim_customers, "customer_id", "customer_id", "DimCustomerKey"),
+        (product_keys, "product_id", "product_id", "DimProductKey"),
+        (dim_category, "__cat", "order_category", "DimCategoryKey"),
+    ]).drop("__cat")
     keep = [c for c in silver_orders.columns if c not in FACT_DROPPED]
     return fact.select(*keep, "DimCustomerKey", "DimProductKey", "DimCategoryKey")
 

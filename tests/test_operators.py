@@ -213,3 +213,25 @@ def test_as_of_join_matches_brute_force(spark):
         match = [a for kk, a, f, t in versions if kk == k and f <= at and (t is None or at < t)]
         assert got[fid] == (match[0] if match else None)
     assert valid_at(vdf, F.lit(base + dt.timedelta(days=5000))).count() == 5
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_scd2_range_path_matches_key_path(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    # One hot key holds most of the changes, so its history spans many range partitions.
+    for i in range(3000):
+        key = "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 40)}"
+        rows.append((key, rng.choice(["a", "b", None]), rng.choice([1.0, float("nan"), None]),
+                     i, rng.randint(0, 10**6)))
+    df = spark.createDataFrame(rows, "k string, v string, x double, seq int, c int")
+
+    def collect(out):
+        return sorted((r.k, r.seq, r.v, str(r.x), r.c, r.valid_from, r.valid_to, r.is_current)
+                      for r in out.collect())
+
+    by_key = scd2_versions(df, ["k"], ["seq"], ["v", "x"], carry=["c"])
+    by_range = scd2_versions(df, ["k"], ["seq"], ["v", "x"], carry=["c"], max_rows_per_key=0)
+    assert collect(by_range) == collect(by_key)
+    assert sum(1 for r in by_key.collect() if r.is_current) == \
+        len({r[0] for r in rows})
