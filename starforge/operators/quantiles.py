@@ -140,8 +140,12 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float],
 
 def cuts_frame(spark: SparkSession, cuts: dict[float, float]) -> DataFrame:
     """The cuts as a ``(p double, cut double)`` table, one row per probability."""
-    return spark.createDataFrame([(float(p), float(c)) for p, c in sorted(cuts.items())],
-                                 "p double, cut double")
+    if not cuts:
+        return spark.range(0).select(F.lit(None).cast("double").alias("p"),
+                                     F.lit(None).cast("double").alias("cut"))
+    rows = [F.struct(F.lit(float(p)).alias("p"), F.lit(float(c)).alias("cut"))
+            for p, c in sorted(cuts.items())]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def band(value: str | Column, lower_cut: float | None, upper_cut: float | None,

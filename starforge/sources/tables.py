@@ -145,6 +145,9 @@ def register_location(spark: SparkSession, layer: str, name: str, path: str) ->
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.sql(f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema 'true') "
               f"LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{name}")):
+        # Partition folders (for example one per ingestion batch) must be listed in the catalog.
+        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
 
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
