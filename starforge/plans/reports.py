@@ -18,6 +18,7 @@ from starforge.plans.gold import (category_rows, current_products, dim_customer_
                                   fact_rows, product_versions)
 from starforge.plans.silver import customer_rows, order_rows
 from starforge.sources.feeds import read_feed
+from starforge.sources.tables import Warehouse
 
 LOAD_TIME = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -41,6 +42,14 @@ def build_star(spark: SparkSession, feed_dir: str, now: dt.datetime = LOAD_TIME)
     return StarSchema(fact, dim_customers, current, dim_category)
 
 
+def star_from_warehouse(wh: Warehouse) -> StarSchema:
+    """The star schema as stored in a warehouse (current product versions only)."""
+    return StarSchema(fact=wh.read("gold", "FactOrders"),
+                      dim_customers=wh.read("gold", "DimCustomers"),
+                      current_products=current_products(wh.read("gold", "DimProducts")),
+                      dim_category=wh.read("gold", "DimCategory"))
+
+
 def _measures():
     return [F.count(F.lit(1)).alias("orders"),
             F.sum("quantity").alias("__units"),
@@ -52,7 +61,11 @@ def _units():
 
 
 def sales_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
-    star = build_star(spark, feed_dir)
+    return sales_by_customer_of(build_star(spark, feed_dir))
+
+
+def sales_by_customer_of(star: StarSchema) -> DataFrame:
+    """Orders, units and sales per customer key, with the customer's id and full name."""
     per_key = star.fact.groupBy("DimCustomerKey").agg(*_measures())
     dim = star.dim_customers.select("DimCustomerKey", "customer_id", "full_name")
     return per_key.join(dim, "DimCustomerKey", "left").select(
@@ -60,7 +73,11 @@ def sales_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sales_by_product(spark: SparkSession, feed_dir: str) -> DataFrame:
-    star = build_star(spark, feed_dir)
+    return sales_by_product_of(build_star(spark, feed_dir))
+
+
+def sales_by_product_of(star: StarSchema) -> DataFrame:
+    """Orders, units and sales per product key, with the current name and brand."""
     per_key = star.fact.groupBy("DimProductKey").agg(*_measures())
     dim = star.current_products.select(F.col("product_id").alias("DimProductKey"),
                                        "product_name", "brand")
@@ -69,7 +86,11 @@ def sales_by_product(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sales_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
-    star = build_star(spark, feed_dir)
+    return sales_by_state_of(build_star(spark, feed_dir))
+
+
+def sales_by_state_of(star: StarSchema) -> DataFrame:
+    """Orders, buying customers and sales per customer state."""
     per_key = star.fact.groupBy("DimCustomerKey").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("sales"))
     dim = star.dim_customers.select("DimCustomerKey", "state")
@@ -81,7 +102,11 @@ def sales_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sales_by_category_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    star = build_star(spark, feed_dir)
+    return sales_by_category_month_of(build_star(spark, feed_dir))
+
+
+def sales_by_category_month_of(star: StarSchema) -> DataFrame:
+    """Orders, sales and mean unit price per year, month and value band."""
     unit = F.col("unit_price")
     clean_unit = F.when(~F.isnan(unit), unit)
     per_key = star.fact.groupBy(F.year("order_date").alias("year"),
@@ -95,7 +120,11 @@ def sales_by_category_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sales_by_brand_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    star = build_star(spark, feed_dir)
+    return sales_by_brand_year_of(build_star(spark, feed_dir))
+
+
+def sales_by_brand_year_of(star: StarSchema) -> DataFrame:
+    """Orders, units and sales per current brand and order year."""
     per_key = star.fact.groupBy("DimProductKey", F.year("order_date").alias("year")).agg(
         *_measures())
     dim = star.current_products.select(F.col("product_id").alias("DimProductKey"), "brand")
@@ -108,7 +137,12 @@ def sales_by_brand_year(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def unmatched_dimension_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fact rows without a customer, product or category key (one row)."""
-    fact = build_star(spark, feed_dir).fact
+    return unmatched_dimension_keys_of(build_star(spark, feed_dir))
+
+
+def unmatched_dimension_keys_of(star: StarSchema) -> DataFrame:
+    """Fact rows without a customer, product or category key (one row)."""
+    fact = star.fact
     return fact.agg(F.count(F.lit(1)).alias("orders"),
                     F.count_if(F.col("DimCustomerKey").isNull()).alias("no_customer_key"),
                     F.count_if(F.col("DimProductKey").isNull()).alias("no_product_key"),

@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starforge.plans.refresh import refresh_warehouse
+from starforge.plans.reports import sales_by_product, sales_by_product_of, star_from_warehouse
 from starforge.sources.feeds import read_feed
 from starforge.sources.tables import Warehouse
-from support import data_dir
+from support import assert_same_rows, data_dir, spark_rows
 
 UTC = dt.timezone.utc
 
@@ -46,6 +47,8 @@ def test_refresh_twice_then_rerun(spark, workdir):
     assert third == second
     assert sorted(map(repr, wh.read("gold", "FactOrders").collect())) == before
     assert sorted(map(repr, wh.read("gold", "DimProducts").collect())) == dims
+    columns, stored = spark_rows(sales_by_product_of(star_from_warehouse(wh)))
+    assert_same_rows(stored, spark_rows(sales_by_product(spark, feeds))[1], columns)
     customers = wh.read("gold", "DimCustomers")
     assert customers.filter(F.col("update_date") != F.lit("2026-07-03").cast("timestamp")) \
         .count() == 0
