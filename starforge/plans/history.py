@@ -40,10 +40,6 @@ def customers_as_of(spark: SparkSession, feed_dir: str, at: dt.datetime = AS_OF)
     return customers_at(customer_versions(read_feed(spark, feed_dir, "customers")), at)
 
 
-def _order_day(df: DataFrame):
-    return F.col("order_date").cast("timestamp")
-
-
 def fact_product_as_ordered(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each order with the product name, brand and list price valid on its order date."""
     orders = latest_orders(read_feed(spark, feed_dir, "orders").select(*FEED_COLUMNS["orders"]))
