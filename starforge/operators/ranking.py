@@ -30,8 +30,9 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str,
     """
     pairs = df.select(F.col(group).alias("__g"), F.col(value).alias("__v")).distinct()
     probes = [i / buckets for i in range(1, buckets)]
-    bounds = (pairs.where(F.col("__v").isNotNull())
-                   .groupBy(F.col("__g").alias("__bg"))
+    # percentile_approx skips NULL itself; no filter keeps this branch identical to the
+    # distinct pairs below, so Spark computes the pairs' shuffle once and reuses it.
+    bounds = (pairs.groupBy(F.col("__g").alias("__bg"))
                    .agg(F.percentile_approx("__v", probes, 1000).alias("__b")))
     bucketed = (pairs.join(bounds, F.col("__g").eqNullSafe(F.col("__bg")), "left")
                      .drop("__bg")
