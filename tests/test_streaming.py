@@ -61,7 +61,8 @@ def test_streaming_history_does_not_depend_on_batches(spark, workdir):
     source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
               .parquet(f"{workdir}/landing/*"))
     stage = f"{workdir}/stage"
-    stage_changes(spark, source, stage, f"{workdir}/ckpt_stage", rules, ["k", "v", "ts", "seq"])
+    stage_changes(spark, source, stage, f"{workdir}/ckpt_stage", rules, ["k", "v", "ts", "seq"],
+                  keys=["k"], buckets=4)
     failures = {r.rule: r.failed_rows for r in staged_rule_failures(spark, stage).collect()}
     assert failures == {"has_key": 1, "has_value": 1}
 
@@ -73,7 +74,7 @@ def test_streaming_history_does_not_depend_on_batches(spark, workdir):
     apply_changes_scd2(spark, stage, f"{workdir}/ckpt_apply", wh, "gold", "dim", ["k"], build)
     apply_changes_scd2(spark, stage, f"{workdir}/ckpt_apply", wh, "gold", "dim", ["k"], build)
     got = sorted((r.k, r.v, r.seq, r.is_current) for r in wh.read("gold", "dim").collect())
-    staged = spark.read.parquet(stage).drop("stage_batch")
+    staged = spark.read.parquet(stage).drop("stage_batch", "key_bucket")
     expected = sorted((r.k, r.v, r.seq, r.is_current) for r in build(staged).collect())
     assert got == expected == [(1, "A", 1, False), (1, "A", 3, True), (1, "B", 2, False),
                                (2, "C", 5, True)]
