@@ -40,12 +40,19 @@ def customers_as_of(spark: SparkSession, feed_dir: str, at: dt.datetime = AS_OF)
     return customers_at(customer_versions(read_feed(spark, feed_dir, "customers")), at)
 
 
+def utc_midnight(date_col: str):
+    """The instant a calendar day starts in UTC, whatever the session time zone."""
+    d = F.col(date_col)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
+
+
 def fact_product_as_ordered(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each order with the product name, brand and list price valid on its order date."""
     orders = latest_orders(read_feed(spark, feed_dir, "orders").select(*FEED_COLUMNS["orders"]))
     versions = product_versions(read_feed(spark, feed_dir, "products"))
     joined = as_of_join(orders.select("order_id", "product_id", "order_date"), versions,
-                        "product_id", F.col("order_date").cast("timestamp"),
+                        "product_id", utc_midnight("order_date"),
                         ["product_name", "brand", "price", "valid_from"])
     return joined.select("order_id", "product_id", "order_date", "product_name", "brand",
                          F.col("price").alias("list_price"), "valid_from")
@@ -56,7 +63,7 @@ def sales_by_state_as_ordered(spark: SparkSession, feed_dir: str) -> DataFrame:
     orders = latest_orders(read_feed(spark, feed_dir, "orders").select(*FEED_COLUMNS["orders"]))
     versions = customer_versions(read_feed(spark, feed_dir, "customers"))
     joined = as_of_join(orders.select("order_id", "customer_id", "order_date", "total_amount"),
-                        versions, "customer_id", F.col("order_date").cast("timestamp"),
+                        versions, "customer_id", utc_midnight("order_date"),
                         ["state"])
     return (joined.groupBy("state", F.year("order_date").alias("year"))
                   .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("sales")))
