@@ -78,3 +78,69 @@ def test_streaming_history_does_not_depend_on_batches(spark, workdir):
     expected = sorted((r.k, r.v, r.seq, r.is_current) for r in build(staged).collect())
     assert got == expected == [(1, "A", 1, False), (1, "A", 3, True), (1, "B", 2, False),
                                (2, "C", 5, True)]
+
+
+def test_replayed_ingest_batch_adds_no_rows(spark, workdir, monkeypatch):
+    import starforge.streaming.ingest as ingest
+    run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt",
+                    max_files_per_trigger=1)
+    for i in range(3):
+        land(spark, spark.createDataFrame([(i, "x"), (i, "x")], "id bigint, v string"),
+             f"{workdir}/landing/f{i}")
+    real_save = ingest.save_schema
+    calls = {"n": 0}
+
+    def failing_save(*args):
+        calls["n"] += 1
+        real_save(*args)
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the batch was written")
+
+    monkeypatch.setattr(ingest, "save_schema", failing_save)
+    try:
+        ingest_files(spark, run)
+    except Exception:
+        pass
+    assert calls["n"] == 2
+    monkeypatch.setattr(ingest, "save_schema", real_save)
+    ingest_files(spark, run)
+    assert sorted(r.id for r in read_bronze(spark, run.target).collect()) == [0, 0, 1, 1, 2, 2]
+
+
+def test_replayed_change_batch_changes_nothing(spark, workdir):
+    t = dt.datetime(2024, 1, 1)
+    schema = "k bigint, v string, ts timestamp, seq bigint"
+    for i, rows in enumerate([[(1, "A", t, 1)], [(1, "B", t + dt.timedelta(days=2), 2)],
+                              [(1, "C", t + dt.timedelta(days=1), 3)]]):
+        land(spark, spark.createDataFrame(rows, schema), f"{workdir}/landing/f{i}")
+    source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{workdir}/landing/*"))
+    stage = f"{workdir}/stage"
+    stage_changes(spark, source, stage, f"{workdir}/ckpt_stage", {"k": "k IS NOT NULL"},
+                  ["k", "v", "ts", "seq"])
+
+    class CrashingWarehouse(Warehouse):
+        writes = 0
+
+        def overwrite(self, *args, **kwargs):
+            path = super().overwrite(*args, **kwargs)
+            CrashingWarehouse.writes += 1
+            if CrashingWarehouse.writes == 2:
+                raise RuntimeError("simulated crash after the snapshot was written")
+            return path
+
+    def build(changes):
+        return scd2_versions(changes, ["k"], ["ts", "seq"], ["v"]).drop("ts")
+
+    checkpoint = f"{workdir}/ckpt_apply"
+    try:
+        apply_changes_scd2(spark, stage, checkpoint, CrashingWarehouse(spark, workdir),
+                           "gold", "dim", ["k"], build, files_per_batch=1)
+    except Exception:
+        pass
+    assert CrashingWarehouse.writes == 2
+    wh = Warehouse(spark, workdir)
+    apply_changes_scd2(spark, stage, checkpoint, wh, "gold", "dim", ["k"], build,
+                       files_per_batch=1)
+    got = sorted((r.v, r.seq, r.is_current) for r in wh.read("gold", "dim").collect())
+    assert got == [("A", 1, False), ("B", 2, True), ("C", 3, False)]
