@@ -34,21 +34,22 @@ class Warehouse:
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _snapshots(self, layer: str, name: str) -> list[int]:
+    def _latest_committed(self, layer: str, name: str) -> int | None:
+        """Highest snapshot number with a ``_SUCCESS`` marker (newest first, stops at the first)."""
         base = self.location(layer, name)
-        versions = []
-        for child in fs.child_names(self.spark, base):
-            if child.startswith(SNAPSHOT_PREFIX) and child[1:].isdigit():
-                if fs.exists(self.spark, f"{base}/{child}/_SUCCESS"):
-                    versions.append(int(child[1:]))
-        return sorted(versions)
+        numbers = sorted((int(c[1:]) for c in fs.child_names(self.spark, base)
+                          if c.startswith(SNAPSHOT_PREFIX) and c[1:].isdigit()), reverse=True)
+        for number in numbers:
+            if fs.exists(self.spark, f"{self._snapshot_path(layer, name, number)}/_SUCCESS"):
+                return number
+        return None
 
     def _snapshot_path(self, layer: str, name: str, version: int) -> str:
         return f"{self.location(layer, name)}/{SNAPSHOT_PREFIX}{version:06d}"
 
     def current_path(self, layer: str, name: str) -> str | None:
-        versions = self._snapshots(layer, name)
-        return self._snapshot_path(layer, name, versions[-1]) if versions else None
+        latest = self._latest_committed(layer, name)
+        return None if latest is None else self._snapshot_path(layer, name, latest)
 
     def exists(self, layer: str, name: str) -> bool:
         """Explicit existence check: a committed snapshot is present."""
@@ -73,8 +74,8 @@ class Warehouse:
 
     # ---- writes ----------------------------------------------------------------------------
     def _write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
-        versions = self._snapshots(layer, name)
-        path = self._snapshot_path(layer, name, (versions[-1] + 1) if versions else 1)
+        latest = self._latest_committed(layer, name)
+        path = self._snapshot_path(layer, name, (latest or 0) + 1)
         df.write.mode("overwrite").parquet(path)
         self.register(layer, name)
         return path

@@ -42,3 +42,16 @@ def test_upsert_creates_then_merges_idempotently(spark, workdir):
     wh.upsert(batch, "gold", "f", ["k"])
     wh.upsert(batch, "gold", "f", ["k"])
     assert sorted(map(tuple, wh.read("gold", "f").collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_uncommitted_snapshot_is_ignored_and_replaced(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.overwrite(spark.createDataFrame([(1,)], "k int"), "gold", "t")
+    # A snapshot folder without the commit marker, as a crashed write would leave it.
+    (spark.createDataFrame([(99,)], "k int").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{wh.location('gold', 't')}/v000002"))
+    assert [r.k for r in wh.read("gold", "t").collect()] == [1]
+    wh.overwrite(spark.createDataFrame([(2,)], "k int"), "gold", "t")
+    assert wh.current_path("gold", "t").endswith("v000002")
+    assert [r.k for r in wh.read("gold", "t").collect()] == [2]
