@@ -61,9 +61,12 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
     state = {p: [quantile_rank(p, n), None, None, 0, n, first["d"]] for p in probs}
     margin = 3.0 / accuracy
 
-    for _ in range(64):
-        wide = [p for p, s in state.items()
+    def still_wide() -> list[float]:
+        return [p for p, s in state.items()
                 if s[5] > collect_limit // 2 and not (s[1] is not None and s[1] == s[2])]
+
+    for _ in range(64):
+        wide = still_wide()
         if not wide:
             break
         sketches = []
@@ -107,6 +110,9 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
             accuracy *= 4
             margin = 3.0 / accuracy
 
+    if still_wide():
+        # Never fall back to collecting an unbounded range.
+        raise RuntimeError(f"could not narrow the quantile ranges of {column!r}")
     in_any = F.lit(False)
     for _, lo, hi, _, _, _ in state.values():
         in_any = in_any | _in_range(lo, hi)
