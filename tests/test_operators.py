@@ -235,3 +235,26 @@ def test_scd2_range_path_matches_key_path(spark, seed):
     assert collect(by_range) == collect(by_key)
     assert sum(1 for r in by_key.collect() if r.is_current) == \
         len({r[0] for r in rows})
+
+
+def test_fact_keeps_unknown_customer_and_uses_current_product(spark):
+    from starforge.plans.gold import category_rows, current_products, fact_rows
+    from starforge.plans.silver import order_rows
+
+    landed = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame(
+        [(1, 999, 7, dt.date(2023, 5, 1), 2, 10.0, "web", "f1", landed)],
+        "order_id bigint, customer_id bigint, product_id bigint, order_date date, quantity int, "
+        "total_amount double, sales_channel string, landing_file string, landed_at timestamp")
+    versions = spark.createDataFrame(
+        [(7, "old", "b", 1.0, 1, dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1), False),
+         (7, "new", "b", 2.0, 2, dt.datetime(2021, 1, 1), None, True)],
+        "product_id bigint, product_name string, brand string, price double, change_seq bigint, "
+        "valid_from timestamp, valid_to timestamp, is_current boolean")
+    customers = spark.createDataFrame([(1, 1)], "customer_id bigint, DimCustomerKey bigint")
+    silver = order_rows(orders, with_rank=False)
+    fact = fact_rows(silver, customers, current_products(versions), category_rows(silver, None))
+    rows = fact.collect()
+    assert len(rows) == 1
+    assert rows[0].DimCustomerKey is None and rows[0].DimProductKey == 7
+    assert rows[0].DimCategoryKey == 1 and rows[0].unit_price == 5.0
