@@ -144,3 +144,19 @@ def test_replayed_change_batch_changes_nothing(spark, workdir):
                        files_per_batch=1)
     got = sorted((r.v, r.seq, r.is_current) for r in wh.read("gold", "dim").collect())
     assert got == [("A", 1, False), ("B", 2, True), ("C", 3, False)]
+
+
+def test_stream_append_is_exactly_once(spark, workdir):
+    from starforge.streaming.sinks import stream_append
+
+    schema = "id bigint"
+    land(spark, spark.createDataFrame([(1,), (2,)], schema), f"{workdir}/in/f1")
+    source = spark.readStream.schema(schema).parquet(f"{workdir}/in/*")
+    stream_append(source, f"{workdir}/out", f"{workdir}/ckpt")
+    stream_append(spark.readStream.schema(schema).parquet(f"{workdir}/in/*"),
+                  f"{workdir}/out", f"{workdir}/ckpt")
+    assert spark.read.parquet(f"{workdir}/out").count() == 2
+    land(spark, spark.createDataFrame([(3,)], schema), f"{workdir}/in/f2")
+    stream_append(spark.readStream.schema(schema).parquet(f"{workdir}/in/*"),
+                  f"{workdir}/out", f"{workdir}/ckpt")
+    assert sorted(r.id for r in spark.read.parquet(f"{workdir}/out").collect()) == [1, 2, 3]
