@@ -91,8 +91,8 @@ class Warehouse:
             if schema == "keep":
                 if [(f.name.lower(), f.dataType) for f in old.schema.fields] != \
                         [(f.name.lower(), f.dataType) for f in df.schema.fields]:
-                    raise SchemaMismatch(
-                        f"{layer}.{name}: {old.schema.simpleString()} != {df.schema.simpleString()}")
+                    raise SchemaMismatch(f"{layer}.{name}: {old.schema.simpleString()} "
+                                         f"!= {df.schema.simpleString()}")
             elif schema == "merge":
                 df = old.limit(0).unionByName(df, allowMissingColumns=True)
             else:

@@ -27,7 +27,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in FEED_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        con.execute(f"CREATE VIEW {table} AS "
+                    f"SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
