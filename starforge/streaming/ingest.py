@@ -145,8 +145,13 @@ def ingest_batch(spark: SparkSession, run: IngestRun, paths: list[str], batch_id
     save_schema(spark, run.schema_path, schema)
 
 
-def start_ingest(spark: SparkSession, run: IngestRun) -> StreamingQuery:
-    """Start the ingestion stream for one dataset; it processes the backlog, then stops."""
+def start_ingest(spark: SparkSession, run: IngestRun) -> StreamingQuery | None:
+    """Start the ingestion stream for one dataset; it processes the backlog, then stops.
+
+    Returns None when the landing folder does not exist yet (nothing has landed).
+    """
+    if not fs.exists(spark, run.source):
+        return None
     paths = (spark.readStream.format("binaryFile")
              .schema(FILE_LISTING)
              .option("recursiveFileLookup", "true")
@@ -167,6 +172,8 @@ def start_ingest(spark: SparkSession, run: IngestRun) -> StreamingQuery:
 def ingest_files(spark: SparkSession, run: IngestRun) -> None:
     """Ingest every newly landed file of one dataset and wait until the backlog is done."""
     query = start_ingest(spark, run)
+    if query is None:
+        return
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -189,6 +196,8 @@ def ingest_datasets(spark: SparkSession, runs: dict[str, IngestRun]) -> DataFram
     queries = {name: start_ingest(spark, run) for name, run in runs.items()}
     failures = {}
     for name, query in queries.items():
+        if query is None:
+            continue
         try:
             query.awaitTermination()
             if query.exception() is not None:
@@ -200,6 +209,11 @@ def ingest_datasets(spark: SparkSession, runs: dict[str, IngestRun]) -> DataFram
         raise RuntimeError(f"ingestion failed for {sorted(failures)}") from exc
     summaries = []
     for name, run in runs.items():
+        if not fs.exists(spark, run.target):
+            summaries.append(spark.range(1).select(F.lit(name).alias("dataset"),
+                                                   F.lit(0).cast("bigint").alias("files"),
+                                                   F.lit(0).cast("bigint").alias("rows")))
+            continue
         bronze = read_bronze(spark, run.target)
         summaries.append(bronze.agg(F.lit(name).alias("dataset"),
                                     F.count_distinct("landing_file").alias("files"),

@@ -17,6 +17,7 @@ def land(spark, df, folder):
 
 def test_each_file_ingested_once(spark, workdir):
     run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
+    ingest_files(spark, run)  # nothing has landed yet: no error, no table
     land(spark, spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string"),
          f"{workdir}/landing/f1")
     ingest_files(spark, run)
