@@ -17,6 +17,9 @@ from starforge.session import checkpoint_root
 from starforge.sources import fs
 
 SNAPSHOT_PREFIX = "v"
+# Marker in a snapshot that received appends; only such snapshots can mix file schemas, so only
+# they pay for merging the schemas of all their files on read.
+APPENDED_MARKER = "_APPENDED"
 
 
 class SchemaMismatch(ValueError):
@@ -56,11 +59,15 @@ class Warehouse:
         return self.current_path(layer, name) is not None
 
     # ---- reads -----------------------------------------------------------------------------
+    def _appended(self, path: str) -> bool:
+        return fs.exists(self.spark, f"{path}/{APPENDED_MARKER}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed snapshot")
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        merge = "true" if self._appended(path) else "false"
+        return self.spark.read.option("mergeSchema", merge).parquet(path)
 
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
@@ -70,7 +77,7 @@ class Warehouse:
         """Create the layer schema if absent and point ``layer.name`` at the current snapshot."""
         path = self.current_path(layer, name)
         if path is not None:
-            register_location(self.spark, layer, name, path)
+            register_location(self.spark, layer, name, path, self._appended(path))
 
     # ---- writes ----------------------------------------------------------------------------
     def _write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
@@ -104,6 +111,7 @@ class Warehouse:
         path = self.current_path(layer, name)
         if path is None:
             return self._write_snapshot(df, layer, name)
+        fs.write_text(self.spark, f"{path}/{APPENDED_MARKER}", "")
         df.write.mode("append").parquet(path)
         self.register(layer, name)
         return path
@@ -137,14 +145,18 @@ class Warehouse:
         return self._write_snapshot(upsert_rows(target, df, keys), layer, name)
 
 
-def register_location(spark: SparkSession, layer: str, name: str, path: str) -> None:
+def register_location(spark: SparkSession, layer: str, name: str, path: str,
+                      merge_schema: bool = True) -> None:
     """Create schema ``layer`` if absent and (re)point table ``layer.name`` at a Parquet folder.
 
-    The table is external: dropping the old definition never touches its files.
+    The table is external: dropping the old definition never touches its files.  With
+    ``merge_schema`` readers merge the schemas of all files (needed after appends that added
+    columns).
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema 'true') "
+    merge = "true" if merge_schema else "false"
+    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema '{merge}') "
               f"LOCATION '{path}'")
     if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{name}")):
         # Partition folders (for example one per ingestion batch) must be listed in the catalog.

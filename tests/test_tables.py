@@ -55,3 +55,12 @@ def test_uncommitted_snapshot_is_ignored_and_replaced(spark, workdir):
     wh.overwrite(spark.createDataFrame([(2,)], "k int"), "gold", "t")
     assert wh.current_path("gold", "t").endswith("v000002")
     assert [r.k for r in wh.read("gold", "t").collect()] == [2]
+
+
+def test_append_with_new_column_reads_null_on_old_rows(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.append(spark.createDataFrame([(1,)], "k int"), "silver", "a")
+    wh.append(spark.createDataFrame([(2, "x")], "k int, extra string"), "silver", "a")
+    rows = sorted((r.k, r.extra) for r in wh.read("silver", "a").collect())
+    assert rows == [(1, None), (2, "x")]
+    assert sorted(r.k for r in spark.table("silver.a").collect()) == [1, 2]
