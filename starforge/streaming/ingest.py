@@ -179,10 +179,25 @@ def ingest_files(spark: SparkSession, run: IngestRun) -> None:
         raise query.exception()
 
 
-def read_bronze(spark: SparkSession, target: str) -> DataFrame:
-    """The bronze table: every ingested row, with the batch it arrived in."""
+def bronze_schema(stored: T.StructType) -> T.StructType:
+    """Columns of a bronze table written under the stored ingestion schema ``stored``."""
+    return T.StructType(list(stored.fields) + [
+        T.StructField(RESCUE_COLUMN, T.StringType(), True),
+        T.StructField(INGESTED_AT, T.TimestampType(), True),
+        T.StructField(BATCH_COLUMN, T.IntegerType(), True)])
+
+
+def read_bronze(spark: SparkSession, target: str, schema_path: str | None = None) -> DataFrame:
+    """The bronze table: every ingested row, with the batch it arrived in.
+
+    With the stored schema (``schema_path``) the files are read under it directly; otherwise
+    the schemas of all files are merged, which reads every file footer.
+    """
     if not fs.exists(spark, target):
         raise FileNotFoundError(target)
+    stored = load_schema(spark, schema_path) if schema_path else None
+    if stored is not None:
+        return spark.read.schema(bronze_schema(stored)).parquet(target)
     return spark.read.option("mergeSchema", "true").parquet(target)
 
 

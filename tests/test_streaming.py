@@ -43,6 +43,13 @@ def test_new_column_and_rescued_value(spark, workdir):
          f"{workdir}/landing/f3")
     ingest_files(spark, run)
     rows = {r.id: r for r in read_bronze(spark, run.target).collect()}
+    stored = read_bronze(spark, run.target, run.schema_path)
+    assert stored.columns == ["id", "amount", "ch", "_rescued_data", "_ingested_at",
+                              "ingest_batch"]
+    def by_name(row):
+        return repr(sorted(row.asDict().items()))
+
+    assert sorted(map(by_name, stored.collect())) == sorted(map(by_name, rows.values()))
     assert rows[1].ch is None and rows[2].ch == "web"
     assert rows[3].amount == 4.5 and rows[3]._rescued_data is None
     assert rows[4].amount is None and json.loads(rows[4]._rescued_data) == {"amount": "bad"}
