@@ -80,31 +80,39 @@ class Warehouse:
             register_location(self.spark, layer, name, path, self._appended(path))
 
     # ---- writes ----------------------------------------------------------------------------
-    def _write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
+    def _write_snapshot(self, df: DataFrame, layer: str, name: str,
+                        partition_by: list[str] | None = None) -> str:
         latest = self._latest_committed(layer, name)
         path = self._snapshot_path(layer, name, (latest or 0) + 1)
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self.register(layer, name)
         return path
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, schema: str = "keep") -> str:
+    def overwrite(self, df: DataFrame, layer: str, name: str, schema: str = "keep",
+                  partition_by: list[str] | None = None) -> str:
         """Replace all rows.
 
         ``schema``: ``keep`` requires the columns and types of an existing table; ``merge``
         keeps old columns (NULL on the new rows) and adds new ones; ``replace`` takes ``df``'s.
+        ``partition_by`` lays the snapshot out in one folder per value, so filters on those
+        columns prune whole folders (they are read back as the last columns).
         """
         if self.exists(layer, name) and schema != "replace":
             old = self.read(layer, name)
             if schema == "keep":
-                if [(f.name.lower(), f.dataType) for f in old.schema.fields] != \
-                        [(f.name.lower(), f.dataType) for f in df.schema.fields]:
+                if sorted((f.name.lower(), f.dataType.simpleString()) for f in old.schema.fields) \
+                        != sorted((f.name.lower(), f.dataType.simpleString())
+                                  for f in df.schema.fields):
                     raise SchemaMismatch(f"{layer}.{name}: {old.schema.simpleString()} "
                                          f"!= {df.schema.simpleString()}")
             elif schema == "merge":
                 df = old.limit(0).unionByName(df, allowMissingColumns=True)
             else:
                 raise ValueError(f"unknown schema policy {schema!r}")
-        return self._write_snapshot(df, layer, name)
+        return self._write_snapshot(df, layer, name, partition_by)
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
         """Add rows; a new column reads as NULL on older rows (schema merged on read)."""

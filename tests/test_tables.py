@@ -64,3 +64,14 @@ def test_append_with_new_column_reads_null_on_old_rows(spark, workdir):
     rows = sorted((r.k, r.extra) for r in wh.read("silver", "a").collect())
     assert rows == [(1, None), (2, "x")]
     assert sorted(r.k for r in spark.table("silver.a").collect()) == [1, 2]
+
+
+def test_partitioned_snapshot_prunes_folders(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    df = spark.createDataFrame([(1, 2020), (2, 2021), (3, 2021)], "k int, year int")
+    wh.overwrite(df, "silver", "p", partition_by=["year"])
+    wh.overwrite(df, "silver", "p", partition_by=["year"])
+    table = wh.read("silver", "p")
+    assert sorted(r.k for r in table.filter("year = 2021").collect()) == [2, 3]
+    text = table.filter("year = 2021")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in text
