@@ -52,3 +52,16 @@ def test_refresh_twice_then_rerun(spark, workdir):
     customers = wh.read("gold", "DimCustomers")
     assert customers.filter(F.col("update_date") != F.lit("2026-07-03").cast("timestamp")) \
         .count() == 0
+
+
+def test_command_line_refresh(spark, workdir, capsys):
+    from starforge.__main__ import main
+
+    feeds = data_dir("sf0.001")
+    args = ["refresh", "--root", f"{workdir}/warehouse"]
+    for ds in ["orders", "customers", "products", "regions"]:
+        land(read_feed(spark, feeds, ds), f"{workdir}/landing/{ds}")
+        args += [f"--landing-{ds}", f"{workdir}/landing/{ds}"]
+    assert main(args) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert int(printed["bronze.orders"]) == read_feed(spark, feeds, "orders").count()
