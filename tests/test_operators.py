@@ -264,3 +264,16 @@ def test_fact_keeps_unknown_customer_and_uses_current_product(spark):
     assert len(rows) == 1
     assert rows[0].DimCustomerKey is None and rows[0].DimProductKey == 7
     assert rows[0].DimCategoryKey == 1 and rows[0].unit_price == 5.0
+
+
+def test_describe_and_profile_edge_cases(spark):
+    from starforge.operators.quality import describe_numeric, non_null_counts
+
+    df = spark.createDataFrame([(None, 1.0, ""), (None, float("nan"), None)],
+                               "a int, b double, s string")
+    stats = {r.column_name: r for r in describe_numeric(df, "t", ["a", "b"]).collect()}
+    assert stats["a"].n == 0 and stats["a"].mean is None and stats["a"].stddev is None
+    assert stats["b"].n == 2 and stats["b"].min_value == 1.0
+    assert str(stats["b"].max_value) == "nan" and str(stats["b"].mean) == "nan"
+    counts = {r.column_name: (r.rows, r.non_null) for r in non_null_counts(df, "t").collect()}
+    assert counts == {"a": (2, 0), "b": (2, 2), "s": (2, 1)}

@@ -168,3 +168,21 @@ def test_stream_append_is_exactly_once(spark, workdir):
     stream_append(spark.readStream.schema(schema).parquet(f"{workdir}/in/*"),
                   f"{workdir}/out", f"{workdir}/ckpt")
     assert sorted(r.id for r in spark.read.parquet(f"{workdir}/out").collect()) == [1, 2, 3]
+
+
+def test_one_failing_dataset_does_not_stop_the_others(spark, workdir):
+    import pytest
+
+    from starforge.sources import fs
+    from starforge.streaming.ingest import ingest_datasets
+
+    land(spark, spark.createDataFrame([(1,), (2,)], "id bigint"), f"{workdir}/good/f1")
+    # A damaged file made up for the test: text bytes under a Parquet name.
+    fs.write_text(spark, f"{workdir}/bad/f1/part-0.parquet", "not parquet at all")
+    runs = {name: IngestRun(f"{workdir}/{name}", f"{workdir}/bronze_{name}",
+                            f"{workdir}/ckpt_{name}") for name in ["good", "bad"]}
+    with pytest.raises(RuntimeError, match="bad"):
+        ingest_datasets(spark, runs)
+    assert read_bronze(spark, runs["good"].target).count() == 2
+    ingest_files(spark, runs["good"])
+    assert read_bronze(spark, runs["good"].target).count() == 2
