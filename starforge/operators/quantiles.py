@@ -52,14 +52,19 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[float, float]:
     """Exact discrete quantiles ``{p: value}`` of a numeric column; ``{}`` when no valid value."""
     values = _valid_values(df, column)
+    margin = 3.0 / accuracy
+    # The first pass also sketches around each target, so a large input saves one scan.
     first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.approx_count_distinct("v").alias("d")).first()
+                       F.approx_count_distinct("v").alias("d"),
+                       *[F.percentile_approx("v", [max(p - 2 * margin, 0.0),
+                                                   min(p + 2 * margin, 1.0)], accuracy)
+                         .alias(f"s{i}") for i, p in enumerate(probs)]).first()
     n = first["n"]
     if n == 0:
         return {}
     # per target: [rank, lo, hi, rows below lo, rows inside [lo, hi], distinct values inside]
     state = {p: [quantile_rank(p, n), None, None, 0, n, first["d"]] for p in probs}
-    margin = 3.0 / accuracy
+    presketched = {p: (first[f"s{i}"], 2 * margin) for i, p in enumerate(probs)}
 
     def still_wide() -> list[float]:
         return [p for p, s in state.items()
@@ -69,21 +74,28 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float],
         wide = still_wide()
         if not wide:
             break
-        sketches = []
-        for i, p in enumerate(wide):
-            rank, lo, hi, below, inside, _ = state[p]
-            rel = (rank - below) / inside
-            probes = [max(rel - margin, 0.0), min(rel + margin, 1.0)]
-            sketches.append(F.percentile_approx(
-                F.when(_in_range(lo, hi), F.col("v")), probes, accuracy).alias(f"s{i}"))
-        row = values.agg(*sketches).first()
         proposals = {}
-        for i, p in enumerate(wide):
-            rank, lo, hi, below, inside, _ = state[p]
-            new_lo, new_hi = row[f"s{i}"]
-            rel = (rank - below) / inside
-            proposals[p] = (lo if rel - margin <= 0 else new_lo,
-                            hi if rel + margin >= 1 else new_hi)
+        if presketched:
+            for p in wide:
+                (new_lo, new_hi), width = presketched[p]
+                proposals[p] = (None if p - width <= 0 else new_lo,
+                                None if p + width >= 1 else new_hi)
+            presketched = {}
+        else:
+            sketches = []
+            for i, p in enumerate(wide):
+                rank, lo, hi, below, inside, _ = state[p]
+                rel = (rank - below) / inside
+                probes = [max(rel - margin, 0.0), min(rel + margin, 1.0)]
+                sketches.append(F.percentile_approx(
+                    F.when(_in_range(lo, hi), F.col("v")), probes, accuracy).alias(f"s{i}"))
+            row = values.agg(*sketches).first()
+            for i, p in enumerate(wide):
+                rank, lo, hi, below, inside, _ = state[p]
+                new_lo, new_hi = row[f"s{i}"]
+                rel = (rank - below) / inside
+                proposals[p] = (lo if rel - margin <= 0 else new_lo,
+                                hi if rel + margin >= 1 else new_hi)
         counts = []
         for i, p in enumerate(wide):
             _, lo, hi, _, _, _ = state[p]
