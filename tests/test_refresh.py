@@ -65,3 +65,14 @@ def test_command_line_refresh(spark, workdir, capsys):
     assert main(args) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert int(printed["bronze.orders"]) == read_feed(spark, feeds, "orders").count()
+
+
+def test_refresh_skips_datasets_that_never_landed(spark, workdir):
+    feeds = data_dir("sf0.001")
+    land(read_feed(spark, feeds, "regions"), f"{workdir}/landing/regions")
+    landing = {ds: f"{workdir}/landing/{ds}" for ds in ["orders", "customers", "products",
+                                                         "regions"]}
+    counts = {r.table_name: r.rows for r in
+              refresh_warehouse(spark, landing, f"{workdir}/warehouse").collect()}
+    regions = read_feed(spark, feeds, "regions").count()
+    assert counts == {"bronze.regions": regions, "silver.regions": regions}
