@@ -9,6 +9,7 @@ domains' totals, so each is one aggregation; all steps are DataFrame expressions
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,28 +79,37 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str = "lang") -> Dom
          for d, t in totals.items()])
 
 
-def with_memberships(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (words) and ``posterior``, one probability for each domain of the model.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
-    A text without words gets the domains' natural shares.  Columns of these names are replaced.
+
+def membership(text: str, model: DomainModel) -> Column:
+    """Struct of ``n_tokens`` (words) and ``posterior``, a probability for each domain.
+
+    It is one expression, so that Spark can move filters past it without computing it again.  A
+    text without words gets the domains' natural shares.
     """
-    def evidence(weights: list[float]) -> Column:
+    def evidence(hashes: Column, weights: list[float]) -> Column:
         # One text literal, which Spark folds into an array, instead of a literal for each weight.
         table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-        return F.aggregate("posterior", F.lit(0.0), lambda total, h: total + F.get(table, h))
-
-    hashed = docs.withColumn("posterior", F.transform(
-        words_of(text), lambda w: F.pmod(F.xxhash64(w), F.lit(VOCABULARY)).cast("int")))
-    size = F.size("posterior")
-    scale = F.least(F.lit(1.0), F.lit(EVIDENCE_WORDS) / F.greatest(size, F.lit(1)))
-    scores = hashed.withColumns({
-        "n_tokens": size.cast("long"),
-        "posterior": F.array(*[F.lit(prior) + scale * evidence(weights) for prior, weights
-                               in zip(model.priors, model.weights, strict=True)])})
-    raised = scores.withColumn("posterior", F.transform(
-        "posterior", lambda s: F.exp(s - F.array_max("posterior"))))
-    return raised.withColumn("posterior", F.transform(
-        "posterior", lambda e: e / F.aggregate("posterior", F.lit(0.0), lambda a, x: a + x)))
+        return F.aggregate(hashes, F.lit(0.0), lambda total, h: total + F.get(table, h))
+
+    def shares(scores: Column) -> Column:
+        raised = _let(F.array_max(scores), lambda top: F.transform(scores, lambda s: F.exp(s - top)))
+        return _let(raised, lambda r: _let(
+            F.aggregate(r, F.lit(0.0), lambda total, x: total + x),
+            lambda total: F.transform(r, lambda x: x / total)))
+
+    def judged(hashes: Column) -> Column:
+        size = F.size(hashes)
+        scale = F.least(F.lit(1.0), F.lit(EVIDENCE_WORDS) / F.greatest(size, F.lit(1)))
+        scores = F.array(*[F.lit(prior) + scale * evidence(hashes, weights) for prior, weights
+                           in zip(model.priors, model.weights, strict=True)])
+        return F.struct(size.cast("long").alias("n_tokens"), _let(scores, shares).alias("posterior"))
+
+    return _let(F.transform(words_of(text), lambda w: F.pmod(
+        F.xxhash64(w), F.lit(VOCABULARY)).cast("int")), judged)
 
 
 def fit_rates(members: DataFrame, targets: list[float] | None = None,
@@ -139,8 +149,8 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Domain probabilities and sampling rate of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     model = fit_domains(docs, read_table(spark, folder, "labels"))
-    members = stored(with_memberships(docs.select("doc_id", "text"), model)
-                     .select("doc_id", "n_tokens", "posterior"), "memberships")
+    members = stored(docs.select("doc_id", membership("text", model).alias("m"))
+                     .select("doc_id", "m.*"), "memberships")
     rates = fit_rates(members)
     return members.select("doc_id", "n_tokens", "posterior",
                           rates.column(F.col("posterior")).alias("rate"))
@@ -153,6 +163,5 @@ def drawn(docs: DataFrame, model: DomainModel, rates: Rates, most: float) -> Dat
     without repeating a document.
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    members = with_memberships(docs.withColumn("_text", F.col("text")), model, "_text")
-    return members.filter(chance < rates.column(F.col("posterior")) / F.lit(most)).select(
-        *docs.columns)
+    rate = _let(membership("text", model)["posterior"], rates.column)
+    return docs.filter(chance < rate / F.lit(most))
