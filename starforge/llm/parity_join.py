@@ -1,19 +1,18 @@
 """Similarity join of documents by parity sketches over their word shingles.
 
-Shingles are hashed, and every hash toggles one bit of the document's sketch, so two sketches
-differ in at most as many bits as the two sets differ in shingles.  Sets with a Jaccard similarity
-of at least ``t`` differ in at most (1 - t) / (1 + t) of their sizes' sum, which gives both
-filters of this join:
-
-* Pigeonhole: the sketch is cut into segments, and a document emits one key for each segment with
-  shingles, the XOR of their whole hashes.  A different segment costs at least one different
-  shingle, so two similar documents agree in so many keys that the first few of each, in one fixed
-  order, must meet.  Keys of frequent shingles come last in that order, so that a passage shared by
-  many documents is hardly ever a reason to compare them.
-* Hamming distance: pairs whose sketches differ in too many bits are dropped unread.
-
-What remains is verified on the shingle sets.  Sketches have one layout per band of set sizes;
-documents near the upper end of a band are also laid out for the next one.
+Every shingle toggles the bit of a sketch at the place of its hash, so two sketches differ in as
+many bits as the two sets differ in shingles.  The sketch is used in two widths:
+
+* In full width, 63-bit places, it is sparse, and its set bits serve as join keys.  Two sets with a
+  Jaccard similarity of at least 3/4 share three quarters of the larger one, so by the pigeonhole
+  principle the first quarter of both, in one fixed order and with one bit more, has a bit in
+  common.  Frequent shingles come last in that order, so that a passage shared by many documents is
+  hardly ever a reason to compare them.
+* Folded to a few bits a shingle, it is dense and short.  Folding can only cancel differences, so
+  the Hamming distance of two folded sketches is a lower bound: pairs above the limit for their
+  sizes are dropped unread.
+
+What remains is verified on the shingle sets.
 """
 
 from __future__ import annotations
@@ -33,13 +32,14 @@ from starforge.llm.texts import read_table, slices, stored
 
 SHINGLE = 5
 SIMILARITY = (3, 4)     # at least 3/4, as whole numbers so that borders are exact
-BAND = 4                # a band's largest size is so many times its smallest
+BAND = 4                # sets whose sizes differ less than this have folded sketches of one width
 CELLS = 1 << 18         # counters that tell frequent shingles from rare ones
 FREQUENT = 6.0          # standard deviations above the mean count of a cell
 SALTS = 64              # parts into which the documents of a frequent key are dealt
 MEMO_WORDS = 400_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+TOP = np.uint64(1 << 63)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -78,12 +78,8 @@ def band(size: int) -> int:
     return (size.bit_length() - 1) // (BAND.bit_length() - 1)
 
 
-def largest_partner(size: int) -> int:
-    return size * SIMILARITY[1] // SIMILARITY[0]
-
-
 def sketch(own: np.ndarray) -> bytes:
-    """Parity of the shingles that fall on each bit, with about two to eight bits a shingle."""
+    """Folded sketch, with two to eight bits a shingle."""
     bits = max(64, 2 * BAND ** (band(len(own)) + 1))
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64),
                                    minlength=bits).astype(np.uint8) & 1).tobytes()
@@ -103,36 +99,23 @@ def cell_of(own: np.ndarray) -> np.ndarray:
 
 
 def join_keys(own: np.ndarray, identity: int, frequent: np.ndarray) -> np.ndarray:
-    """Keys under which a document meets every similar one.
+    """Ascending keys (as unsigned numbers) under which a document meets every similar one.
 
-    Two similar sets of at most ``largest_partner`` shingles differ in at most ``apart`` segments,
-    so the first ``apart + 1`` keys of both, in ascending unsigned order, have one in common.  Keys
-    made of frequent shingles alone have the top bit set and so come last.  Their lowest bits hold a
-    salt that deals the documents of one key to several groups.
+    Keys of frequent shingles have the top bit set and so come last.  Their lowest bits hold a salt
+    that deals the documents of one key to several groups.
     """
-    size = len(own)
-    apart = (size + largest_partner(size)) * (SIMILARITY[1] - SIMILARITY[0]) // sum(SIMILARITY)
-    layouts = {band(size), band(largest_partner(size))}
-    found = []
-    for layout in layouts:
-        segments = max(4096, BAND ** (layout + 1))
-        segment = own & np.uint64(segments - 1)
-        order = np.argsort(segment)
-        segment, value = segment[order], own[order]
-        starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        word = np.bitwise_xor.reduceat(value, starts)
-        common = np.logical_and.reduceat(frequent[cell_of(value)], starts)
-        key = mixed(word + mixed(segment[starts] + np.uint64(layout << 40))) >> np.uint64(1)
-        key = np.where(common, key | np.uint64(1 << 63), key) & ~np.uint64(SALTS - 1)
-        found.append(np.sort(key)[:apart + 1])
-    keys = np.concatenate(found)
-    salt = np.uint64(identity % SALTS)
-    return np.where(keys >> np.uint64(63) == 1, keys | salt, keys)
+    common = frequent[cell_of(own)]
+    keys = own >> np.uint64(1)
+    keys = np.where(common, (keys | TOP) & ~np.uint64(SALTS - 1), keys)
+    apart = len(own) * (SIMILARITY[1] - SIMILARITY[0]) // SIMILARITY[1]
+    keys = np.sort(keys)[:apart + 1]
+    return np.where(keys >= TOP, keys | np.uint64(identity // 2 % SALTS), keys)
 
 
 def identity_of(own: np.ndarray) -> int:
-    """A signed 64-bit number that equal sets share, and hardly ever others."""
-    return int(np.array([mixed(own ^ MIX).sum(dtype=np.uint64)], np.uint64).view(np.int64)[0])
+    """An even signed 64-bit number that equal sets share, and hardly ever others."""
+    total = mixed(own ^ MIX).sum(dtype=np.uint64) & ~np.uint64(1)
+    return int(np.array([total], np.uint64).view(np.int64)[0])
 
 
 def survey(docs: DataFrame) -> DataFrame:
@@ -177,7 +160,10 @@ def frequent_cells(counts: DataFrame) -> np.ndarray:
 
 
 def key_table(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(key, identity) for every key of every document with shingles."""
+    """(key, identity) for every key of every document with shingles.
+
+    The identity is odd, by one, in the row of a document's last key.
+    """
     packed = np.packbits(frequent).tobytes()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,8 +180,10 @@ def key_table(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                         keys.append(join_keys(own, identity, flags))
                         owners.append(identity)
                         counts.append(len(keys[-1]))
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "identity":
-                                    np.repeat(np.array(owners, np.int64), counts)})
+                identities = np.repeat(np.array(owners, np.int64), counts)
+                identities[np.cumsum(counts, dtype=np.int64) - 1] += 1
+                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
+                                    "identity": identities})
 
     return docs.select("text").mapInPandas(read, "key long, identity long")
 
@@ -273,11 +261,22 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.first("sketch").alias("sketch")), "shingle-classes")
 
     group = Window.partitionBy("key")
-    met = stored(
-        key_table(docs, frequent)
-        .withColumns({"first": F.min("identity").over(group), "last": F.max("identity").over(group)})
-        .filter("first <> last OR key < 0").select("key", "identity", "first").distinct(),
-        "shared-keys")
+    even = F.col("identity").bitwiseAND(-2)
+    shared = stored(
+        key_table(docs, frequent).repartition("key")
+        .withColumns({"first": F.min(even).over(group), "last": F.max(even).over(group)})
+        .filter("first <> last OR key < 0 OR identity % 2 <> 0"), "shared-keys")
+    met = shared.filter("first <> last OR key < 0").select("key", even.alias("identity"),
+                                                           "first").distinct()
+    # Keys of one document alone, up to its last key, count as differences to any other document
+    # whose keys reach as far.
+    lasts = shared.filter("identity % 2 <> 0").select(
+        even.alias("identity"), F.col("key").bitwiseXOR(-(1 << 63)).alias("reach")).distinct()
+    differences = (classes.select("identity", "n").join(lasts, "identity")
+                   .join(met.groupBy("identity").agg(F.count(F.lit(1)).alias("met")), "identity")
+                   .select("identity", "n", "reach", F.expr(
+                       f"n * {SIMILARITY[1] - SIMILARITY[0]} div {SIMILARITY[1]} + 1 - met")
+                       .alias("alone")))
     whole_key = F.when(F.col("key") < 0, F.col("key").bitwiseAND(~(SALTS - 1))).otherwise(
         F.col("key")).alias("key")
     firsts = (met.filter("key < 0").select(whole_key, F.col("first").alias("identity")).distinct()
@@ -295,13 +294,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     main = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
             .groupBy("key").agg(F.max_by("root", "size").alias("main"),
                                 F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
-    apart = stored(placed.join(main, "key").join(
-        classes.select("identity", "n"), "identity").drop("roots"), "keys-of-several-groups")
+    apart = stored(placed.join(main, "key").join(differences, "identity").drop("roots"),
+                   "keys-of-several-groups")
     low, high = SIMILARITY
+    # Of a set with n shingles, n - (n + m) * 3/7 at most can be missing from a similar one with m.
+    missing = (f"{low + high} * {{0}}.alone <= {low + high} * {{0}}.n - {low} * (l.n + r.n)")
     left, right = apart.filter("root <> main").alias("l"), apart.alias("r")
     pairs = (left.join(right, F.expr(
         "l.key = r.key AND l.root <> r.root AND (r.root = r.main OR l.identity < r.identity) AND "
-        f"{high} * least(l.n, r.n) >= {low} * greatest(l.n, r.n)"))
+        f"{high} * least(l.n, r.n) >= {low} * greatest(l.n, r.n) AND "
+        f"if(l.reach <= r.reach, {missing.format('l')}, {missing.format('r')})"))
         .select(F.least("l.identity", "r.identity").alias("a"),
                 F.greatest("l.identity", "r.identity").alias("b")).distinct()
         .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
