@@ -134,8 +134,11 @@ def survey(docs: DataFrame) -> DataFrame:
                     rows.append((doc_id, len(own), identity_of(own), sketch(own)))
                 else:
                     rows.append((doc_id, 0, None, None))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n", "identity", "sketch"])
-            yield frame.astype({"identity": "Int64"}).assign(cell=None, hits=None)
+            doc_ids, sizes, identities, sketches = zip(*rows, strict=True) if rows else [()] * 4
+            # Numbers beside nulls would become floats, which cannot hold 64 bits.
+            yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "sketch": sketches, "cell": None,
+                                "identity": pd.array(identities, "Int64"), "hits": None})[
+                ["doc_id", "n", "identity", "sketch", "cell", "hits"]]
         seen = np.flatnonzero(cells)
         yield pd.DataFrame({"doc_id": None, "n": None, "identity": None, "sketch": None,
                             "cell": seen, "hits": cells[seen]})
