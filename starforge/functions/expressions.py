@@ -19,13 +19,21 @@ def _col(c: str | Column) -> Column:
 def title_case(c: str | Column) -> Column:
     """First letter of each space-separated word upper case, every other letter lower case.
 
-    Only a space starts a word: ``o'NEIL`` -> ``O'neil``, ``mary-jane`` -> ``Mary-jane``.
+    Only a space starts a word: ``o'NEIL`` -> ``O'neil``, ``mary-jane`` -> ``Mary-jane``.  A letter
+    without a single upper-case letter stays as it is: ``ßen`` -> ``ßen``.
     """
-    return F.initcap(_col(c))
+    def title(word: Column) -> Column:
+        first = F.substring(word, 1, 1)
+        upper = F.upper(first)
+        return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first),
+                        lower_case(F.substring(word, 2, 1 << 30)))
+
+    return F.array_join(F.transform(F.split(_col(c), " ", -1), title), " ")
 
 
 def lower_case(c: str | Column) -> Column:
-    return F.lower(_col(c))
+    """Every letter mapped on its own: no final form of sigma, no dot split from a capital I."""
+    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
 
 
 def has_at_sign(c: str | Column) -> Column:

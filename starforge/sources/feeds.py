@@ -8,6 +8,7 @@ and ``landed_at`` that file's arrival time.  Datasets use the lower-case names o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_OF_DATASET = {
     "orders": "order_feed",
@@ -28,6 +29,21 @@ FEED_COLUMNS = {
 }
 
 
+# Types of columns that are not text, for files from before a column existed.
+FEED_TYPES = {
+    "order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "order_date": "date",
+    "quantity": "int", "total_amount": "double", "price": "double", "updated_at": "timestamp",
+    "change_seq": "bigint", "region_id": "int", "landed_at": "timestamp",
+}
+
+
+def complete_feed(df: DataFrame, dataset: str) -> DataFrame:
+    """Add the feed's columns that ``df`` lacks as typed NULLs; older files have fewer columns."""
+    present = {c.lower() for c in df.columns}
+    return df.withColumns({c: F.lit(None).cast(FEED_TYPES.get(c, "string"))
+                           for c in FEED_COLUMNS[dataset] if c not in present})
+
+
 def feed_path(feed_dir: str, dataset: str) -> str:
     return f"{feed_dir.rstrip('/')}/{FEED_OF_DATASET[dataset]}.parquet"
 

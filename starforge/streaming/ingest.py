@@ -34,7 +34,10 @@ from starforge.sources import fs
 RESCUE_COLUMN = "_rescued_data"
 INGESTED_AT = "_ingested_at"
 BATCH_COLUMN = "ingest_batch"
-DEFAULT_MAX_FILES = 1000
+# Bytes of landed files that one micro-batch takes, so a backlog of small files needs few batches.
+DEFAULT_MAX_BYTES = 16 << 30
+# Spark forgets, and then skips, files this much older than the newest; no archive is so old.
+MAX_FILE_AGE = "36500d"
 # The fixed schema of Spark's binaryFile source; only ``path`` is selected, so file contents
 # are never read by the listing stream.
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,7 +49,7 @@ class IngestRun:
     source: str
     target: str
     checkpoint: str
-    max_files_per_trigger: int = DEFAULT_MAX_FILES
+    max_bytes_per_trigger: int = DEFAULT_MAX_BYTES
 
     @property
     def schema_path(self) -> str:
@@ -148,6 +151,9 @@ def ingest_batch(spark: SparkSession, run: IngestRun, paths: list[str], batch_id
 def start_ingest(spark: SparkSession, run: IngestRun) -> StreamingQuery | None:
     """Start the ingestion stream for one dataset; it processes the backlog, then stops.
 
+    Every file in the landing folder counts, whatever its name and age, except those that start
+    with a dot or an underscore, which Spark holds for its own.
+
     Returns None when the landing folder does not exist yet (nothing has landed).
     """
     if not fs.exists(spark, run.source):
@@ -155,8 +161,8 @@ def start_ingest(spark: SparkSession, run: IngestRun) -> StreamingQuery | None:
     paths = (spark.readStream.format("binaryFile")
              .schema(FILE_LISTING)
              .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet")
-             .option("maxFilesPerTrigger", run.max_files_per_trigger)
+             .option("maxFileAge", MAX_FILE_AGE)
+             .option("maxBytesPerTrigger", run.max_bytes_per_trigger)
              .load(run.source)
              .select("path"))
 
@@ -229,7 +235,7 @@ def ingest_datasets(spark: SparkSession, runs: dict[str, IngestRun]) -> DataFram
                                                    F.lit(0).cast("bigint").alias("files"),
                                                    F.lit(0).cast("bigint").alias("rows")))
             continue
-        bronze = read_bronze(spark, run.target)
+        bronze = read_bronze(spark, run.target, run.schema_path)
         summaries.append(bronze.agg(F.lit(name).alias("dataset"),
                                     F.count_distinct("landing_file").alias("files"),
                                     F.count(F.lit(1)).alias("rows")))

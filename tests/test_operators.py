@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import (discounted_price, email_domain, full_name,
-                                             title_case, unit_price)
+                                             lower_case, title_case, unit_price)
 from starforge.operators.dedupe import latest_arrival
 from starforge.operators.history import as_of_join, scd2_versions, valid_at
 from starforge.operators.keys import assign_surrogate_keys
@@ -277,3 +277,11 @@ def test_describe_and_profile_edge_cases(spark):
     assert str(stats["b"].max_value) == "nan" and str(stats["b"].mean) == "nan"
     counts = {r.column_name: (r.rows, r.non_null) for r in non_null_counts(df, "t").collect()}
     assert counts == {"a": (2, 0), "b": (2, 2), "s": (2, 1)}
+
+
+def test_letters_map_one_by_one(spark):
+    # Invented names with letters whose full case mapping changes their number or form.
+    names = spark.createDataFrame([("ßEN",), ("İSA ΣΟΦΟΣ",), ("ﬁNN  o'NEIL",), (None,)], "n string")
+    got = [tuple(r) for r in names.select(title_case("n"), lower_case("n")).collect()]
+    assert got == [("ßen", "ßen"), ("İsa Σοφοσ", "isa σοφοσ"), ("ﬁnn  O'neil", "ﬁnn  o'neil"),
+                   (None, None)]

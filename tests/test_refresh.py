@@ -26,7 +26,9 @@ def test_refresh_twice_then_rerun(spark, workdir):
                for ds in ["orders", "customers", "products", "regions"]}
     root = f"{workdir}/warehouse"
     for ds, folder in landing.items():
-        land(read_feed(spark, feeds, ds).filter(F.col("landed_at") < cutoff), folder)
+        # The first order files come from before the sales channel was sent.
+        land(read_feed(spark, feeds, ds).filter(F.col("landed_at") < cutoff)
+             .drop("sales_channel"), folder)
     refresh_warehouse(spark, landing, root, dt.datetime(2026, 7, 1, tzinfo=UTC))
     for ds, folder in landing.items():
         land(read_feed(spark, feeds, ds).filter(F.col("landed_at") >= cutoff), folder)

@@ -2,7 +2,12 @@
 
 import datetime as dt
 import json
+import os
+import time
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starforge.operators.history import scd2_versions
@@ -31,6 +36,20 @@ def test_each_file_ingested_once(spark, workdir):
     assert bronze.filter(F.col("_rescued_data").isNotNull()).count() == 0
 
 
+def test_old_and_unsuffixed_files_are_taken(spark, workdir):
+    run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
+    land(spark, spark.createDataFrame([(1, "a")], "id bigint, v string"), f"{workdir}/landing/f1")
+    ingest_files(spark, run)
+    folder = Path(run.source.removeprefix("file:"), "archive")
+    folder.mkdir()
+    pq.write_table(pa.table({"id": [2], "v": ["b"]}), folder / "orders_2019")
+    long_ago = time.time() - 400 * 86_400
+    os.utime(folder / "orders_2019", (long_ago, long_ago))
+    for _ in range(2):
+        ingest_files(spark, run)
+        assert sorted(r.id for r in read_bronze(spark, run.target).collect()) == [1, 2]
+
+
 def test_new_column_and_rescued_value(spark, workdir):
     run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
     land(spark, spark.createDataFrame([(1, 2.5)], "id bigint, amount double"),
@@ -91,7 +110,7 @@ def test_streaming_history_does_not_depend_on_batches(spark, workdir):
 def test_replayed_ingest_batch_adds_no_rows(spark, workdir, monkeypatch):
     import starforge.streaming.ingest as ingest
     run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt",
-                    max_files_per_trigger=1)
+                    max_bytes_per_trigger=1)
     for i in range(3):
         land(spark, spark.createDataFrame([(i, "x"), (i, "x")], "id bigint, v string"),
              f"{workdir}/landing/f{i}")
