@@ -83,6 +83,14 @@ def non_null_counts(df: DataFrame, dataset: str) -> DataFrame:
         for i, c in enumerate(df.columns)])))
 
 
+def describe_text(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
+    """Non-NULL values, smallest and largest value of each text column, by byte order."""
+    one = df.agg(*[F.struct(F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),
+                            F.count(c).alias("n"), F.min(c).alias("min_value"),
+                            F.max(c).alias("max_value")).alias(c) for c in columns])
+    return one.select(F.inline(F.array(*columns)))
+
+
 def describe_numeric(df: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
     """Typed summary statistics per numeric column in one pass.
 

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.quality import (describe_numeric, invalid_emails, non_null_counts,
-                                         rejected_rows, rule_failure_counts)
+from starforge.operators.quality import (describe_numeric, describe_text, invalid_emails,
+                                         non_null_counts, rejected_rows, rule_failure_counts)
 from starforge.plans.gold import PRODUCT_RULES, latest_orders
 from starforge.sources.feeds import FEED_COLUMNS, FEED_OF_DATASET, read_feed
 
@@ -27,6 +27,15 @@ def describe_numeric_columns(spark: SparkSession, feed_dir: str) -> DataFrame:
     return orders.unionByName(products)
 
 
+def describe_text_columns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Number of values, smallest and largest of the raw text columns of orders and products."""
+    orders = describe_text(read_feed(spark, feed_dir, "orders"), "orders",
+                           ["sales_channel", "landing_file"])
+    products = describe_text(read_feed(spark, feed_dir, "products"), "products",
+                             ["product_name", "brand", "landing_file"])
+    return orders.unionByName(products)
+
+
 def file_health(feed: DataFrame, dataset: str) -> DataFrame:
     """Per landing file: arrival time, rows, distinct rows and rows with a NULL business key.
 

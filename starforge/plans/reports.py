@@ -101,6 +101,40 @@ def sales_by_state_of(star: StarSchema) -> DataFrame:
         F.sum("sales").alias("sales"))
 
 
+def sales_by_region(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Regional sales through the region that each customer's state belongs to."""
+    states = spark.read.parquet(f"{feed_dir.rstrip('/')}/region_state_feed.parquet")
+    return sales_by_region_of(build_star(spark, feed_dir), states,
+                              read_feed(spark, feed_dir, "regions"))
+
+
+def sales_by_region_of(star: StarSchema, states: DataFrame, regions: DataFrame) -> DataFrame:
+    """Orders, buying customers and sales per region; without a region they form one row.
+
+    ``states`` assigns states to regions and ``regions`` names them; of several rows for one state
+    or region the last landed counts.  NULL and NaN amounts are left out of the sales.
+    """
+    def last(df: DataFrame, key: str, value: str) -> DataFrame:
+        return df.groupBy(key).agg(F.max(F.struct("landed_at", "landing_file", value)).alias("row")
+                                   ).select(key, F.col(f"row.{value}").alias(value))
+
+    place = F.lower(F.trim("state")).alias("state")
+    assigned = last(states.filter("state IS NOT NULL").select(
+        place, "landed_at", "landing_file", F.col("region_id").cast("bigint")), "state", "region_id")
+    named = last(regions.filter("region_id IS NOT NULL").select(
+        F.col("region_id").cast("bigint"), "landed_at", "landing_file", "region"),
+        "region_id", "region")
+    amount = F.when(~F.isnan("total_amount"), F.col("total_amount"))
+    per_key = star.fact.groupBy("DimCustomerKey").agg(F.count(F.lit(1)).alias("orders"),
+                                                      F.sum(amount).alias("sales"))
+    return (per_key.join(star.dim_customers.select("DimCustomerKey", place), "DimCustomerKey", "left")
+            .join(assigned, "state", "left").groupBy("region_id").agg(
+                F.sum("orders").alias("orders"), F.count("DimCustomerKey").alias("customers"),
+                F.sum("sales").alias("sales"))
+            .join(named, "region_id", "left")
+            .select("region_id", "region", "orders", "customers", "sales"))
+
+
 def sales_by_category_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sales_by_category_month_of(build_star(spark, feed_dir))
 
