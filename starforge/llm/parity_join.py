@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
@@ -35,6 +35,8 @@ SIMILARITY = (3, 4)     # at least 3/4, as whole numbers so that borders are exa
 BAND = 4                # sets whose sizes differ less than this have folded sketches of one width
 CELLS = 1 << 18         # counters that tell frequent shingles from rare ones
 FREQUENT = 6.0          # standard deviations above the mean count of a cell
+LEADERS = 8             # classes of a key's largest group that stand for it before all do
+BRIEF = 8               # 64-bit numbers in the sketch that is compared within a join
 SALTS = 64              # parts into which the documents of a frequent key are dealt
 MEMO_WORDS = 400_000
 
@@ -85,6 +87,12 @@ def sketch(own: np.ndarray) -> bytes:
                                    minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
+def brief(own: np.ndarray) -> np.ndarray:
+    """Sketch of BRIEF numbers of 64 bits, as wide for every set, which joins compare."""
+    bits = np.bincount((own & np.uint64(64 * BRIEF - 1)).astype(np.int64), minlength=64 * BRIEF)
+    return np.packbits(bits.astype(np.uint8) & 1).view(np.int64)
+
+
 def sketch_distance(a: bytes, b: bytes) -> int:
     """Different bits; a longer sketch is folded first, which cannot add any."""
     x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
@@ -123,6 +131,8 @@ def survey(docs: DataFrame) -> DataFrame:
 
     Document rows have a null cell, counter rows a null doc_id.
     """
+    names = ["doc_id", "n", "identity", "sketch", "brief", "cell", "hits"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, cells = WordHashes(), np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -131,20 +141,22 @@ def survey(docs: DataFrame) -> DataFrame:
                 own = shingles(text, hashes)
                 if len(own):
                     np.add.at(cells, cell_of(own), 1)
-                    rows.append((doc_id, len(own), identity_of(own), sketch(own)))
+                    rows.append((doc_id, len(own), identity_of(own), sketch(own), brief(own)))
                 else:
-                    rows.append((doc_id, 0, None, None))
-            doc_ids, sizes, identities, sketches = zip(*rows, strict=True) if rows else [()] * 4
+                    rows.append((doc_id, 0, None, None, None))
+            doc_ids, sizes, identities, sketches, briefs = (zip(*rows, strict=True) if rows
+                                                            else [()] * 5)
             # Numbers beside nulls would become floats, which cannot hold 64 bits.
-            yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "sketch": sketches, "cell": None,
-                                "identity": pd.array(identities, "Int64"), "hits": None})[
-                ["doc_id", "n", "identity", "sketch", "cell", "hits"]]
+            yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "sketch": sketches, "brief": briefs,
+                                "identity": pd.array(identities, "Int64"), "cell": None,
+                                "hits": None})[names]
         seen = np.flatnonzero(cells)
         yield pd.DataFrame({"doc_id": None, "n": None, "identity": None, "sketch": None,
-                            "cell": seen, "hits": cells[seen]})
+                            "brief": None, "cell": seen, "hits": cells[seen]})[names]
 
     return docs.select("doc_id", "text").mapInPandas(
-        read, "doc_id long, n long, identity long, sketch binary, cell int, hits long")
+        read, "doc_id long, n long, identity long, sketch binary, brief array<long>, cell int, "
+              "hits long")
 
 
 def frequent_cells(counts: DataFrame) -> np.ndarray:
@@ -248,20 +260,59 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
             .filter(high * shared >= low * (sizes - shared)).select("a", "b"))
 
 
+def whole_key() -> Column:
+    """The key without its salt."""
+    return F.when(F.col("key") < 0, F.col("key").bitwiseAND(~(SALTS - 1))).otherwise(
+        F.col("key")).alias("key")
+
+
+def pairs_apart(met: DataFrame, roots: DataFrame, differences: DataFrame,
+                leaders: int | None) -> DataFrame:
+    """Pairs (a, b) of classes that share a key, may be similar and are not yet connected.
+
+    With ``leaders``, classes outside the largest group of a key meet only that many classes of it.
+    """
+    placed = (met.select(whole_key(), "identity")
+              .join(roots.select(F.col("node").alias("identity"), "root"), "identity", "left")
+              .withColumn("root", F.coalesce("root", "identity")))
+    main = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
+            .groupBy("key").agg(F.max_by("root", "size").alias("main"),
+                                F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
+    apart = stored(placed.join(main, "key").join(differences, "identity").drop("roots"),
+                   "keys-of-several-groups")
+    others = apart
+    if leaders:
+        place = F.row_number().over(Window.partitionBy("key").orderBy("identity"))
+        others = (apart.filter("root = main").withColumn("place", place)
+                  .filter(F.col("place") <= leaders).drop("place"))
+    low, high = SIMILARITY
+    # Of a set with n shingles, n - (n + m) * 3/7 at most can be missing from a similar one with m.
+    missing = (f"{low + high} * {{0}}.alone <= {low + high} * {{0}}.n - {low} * (l.n + r.n)")
+    distance = " + ".join(f"bit_count(l.brief[{k}] ^ r.brief[{k}])" for k in range(BRIEF))
+    return (apart.filter("root <> main").alias("l").join(others.alias("r"), F.expr(
+        "l.key = r.key AND l.root <> r.root AND (r.root = r.main OR l.identity < r.identity) AND "
+        f"{high} * least(l.n, r.n) >= {low} * greatest(l.n, r.n) AND "
+        f"if(l.reach <= r.reach, {missing.format('l')}, {missing.format('r')}) AND "
+        f"{low + high} * ({distance}) <= {high - low} * (l.n + r.n)"))
+        .select(F.least("l.identity", "r.identity").alias("a"),
+                F.greatest("l.identity", "r.identity").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id).
 
     ``component_id`` is the smallest doc_id that links reach.  Null and empty texts have no
     shingles and stand alone.  Documents with equal sets form one class and are compared once.
-    Within a key every class is first compared with the smallest one; then only classes that are
-    not yet connected meet each other, so a group of copies never makes all its pairs.
+    Within a key every class is first compared with the smallest one, then those left with a few of
+    the largest group so far.  At last only classes that are not yet connected meet each other, so
+    a group of copies never makes all its pairs.
     """
     seen = stored(survey(docs), "shingle-survey")
-    members = seen.filter("doc_id IS NOT NULL").select("doc_id", "n", "identity", "sketch")
+    members = seen.filter("doc_id IS NOT NULL").select("doc_id", "n", "identity", "sketch", "brief")
     frequent = frequent_cells(seen.filter("cell IS NOT NULL"))
     classes = stored(members.filter("n > 0").groupBy("identity").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
-        F.first("sketch").alias("sketch")), "shingle-classes")
+        F.first("sketch").alias("sketch"), F.first("brief").alias("brief")), "shingle-classes")
 
     group = Window.partitionBy("key")
     even = F.col("identity").bitwiseAND(-2)
@@ -275,14 +326,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # whose keys reach as far.
     lasts = shared.filter("identity % 2 <> 0").select(
         even.alias("identity"), F.col("key").bitwiseXOR(-(1 << 63)).alias("reach")).distinct()
-    differences = (classes.select("identity", "n").join(lasts, "identity")
+    differences = (classes.select("identity", "n", "brief").join(lasts, "identity")
                    .join(met.groupBy("identity").agg(F.count(F.lit(1)).alias("met")), "identity")
-                   .select("identity", "n", "reach", F.expr(
+                   .select("identity", "n", "brief", "reach", F.expr(
                        f"n * {SIMILARITY[1] - SIMILARITY[0]} div {SIMILARITY[1]} + 1 - met")
                        .alias("alone")))
-    whole_key = F.when(F.col("key") < 0, F.col("key").bitwiseAND(~(SALTS - 1))).otherwise(
-        F.col("key")).alias("key")
-    firsts = (met.filter("key < 0").select(whole_key, F.col("first").alias("identity")).distinct()
+    firsts = (met.filter("key < 0").select(whole_key(), F.col("first").alias("identity")).distinct()
               .withColumn("first", F.min("identity").over(group)))
     stars = (met.select("first", "identity").union(firsts.select("first", "identity"))
              .filter("first <> identity").select(F.col("first").alias("a"),
@@ -290,30 +339,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = stored(verified(stars, classes, docs), "similar-pairs")
     roots = stored(connected_components(links), "components")
 
-    # Classes that share a key but are still apart.
-    placed = (met.select(whole_key, "identity")
-              .join(roots.select(F.col("node").alias("identity"), "root"), "identity", "left")
-              .withColumn("root", F.coalesce("root", "identity")))
-    main = (placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size"))
-            .groupBy("key").agg(F.max_by("root", "size").alias("main"),
-                                F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
-    apart = stored(placed.join(main, "key").join(differences, "identity").drop("roots"),
-                   "keys-of-several-groups")
-    low, high = SIMILARITY
-    # Of a set with n shingles, n - (n + m) * 3/7 at most can be missing from a similar one with m.
-    missing = (f"{low + high} * {{0}}.alone <= {low + high} * {{0}}.n - {low} * (l.n + r.n)")
-    left, right = apart.filter("root <> main").alias("l"), apart.alias("r")
-    pairs = (left.join(right, F.expr(
-        "l.key = r.key AND l.root <> r.root AND (r.root = r.main OR l.identity < r.identity) AND "
-        f"{high} * least(l.n, r.n) >= {low} * greatest(l.n, r.n) AND "
-        f"if(l.reach <= r.reach, {missing.format('l')}, {missing.format('r')})"))
-        .select(F.least("l.identity", "r.identity").alias("a"),
-                F.greatest("l.identity", "r.identity").alias("b")).distinct()
-        .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-              ["a", "b"], "left_anti"))
-    more = stored(verified(pairs, classes, docs), "similar-pairs")
-    if not more.isEmpty():
-        roots = stored(connected_components(links.union(more)), "components")
+    compared = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for leaders in (LEADERS, None):
+        pairs = stored(pairs_apart(met, roots, differences, leaders)
+                       .join(compared, ["a", "b"], "left_anti"), "pairs-apart")
+        more = stored(verified(pairs, classes, docs), "similar-pairs")
+        if not more.isEmpty():
+            links, compared = links.union(more), compared.union(pairs)
+            roots = stored(connected_components(links), "components")
 
     placed = stored(members.join(roots.select(F.col("node").alias("identity"), "root"), "identity",
                                  "left").select("doc_id", "n", "identity",
