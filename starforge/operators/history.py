@@ -155,67 +155,27 @@ def valid_at(versions: DataFrame, at: Column) -> DataFrame:
                            & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
 
 
-# Keys with more versions than this are matched month by month in point-in-time joins.
-DEFAULT_DENSE_VERSIONS = 16
-# Largest number of such keys whose list is broadcast to flag them; beyond it every key is
-# matched month by month.
-DEFAULT_BUSY_KEY_LIMIT = 1_000_000
-
-
 def as_of_join(left: DataFrame, versions: DataFrame, key: str, at: Column,
-               attributes: list[str], prefix: str = "",
-               dense_versions: int = DEFAULT_DENSE_VERSIONS,
-               busy_key_limit: int = DEFAULT_BUSY_KEY_LIMIT) -> DataFrame:
+               attributes: list[str], prefix: str = "") -> DataFrame:
     """Attach to each left row the attributes of its key's version valid at ``at``.
 
-    Left rows with no valid version (or a NULL key or time) keep NULL attributes.  The join is
-    an equi-join on (key, bucket) plus the exact range test.  Keys with at most
-    ``dense_versions`` versions use a single bucket, so each left row is tested against at most
-    that many versions.  Busier keys -- a hot product may hold a large share of the rows and
-    hundreds of versions -- are bucketed by calendar month: their versions are expanded to the
-    months they cover and each left row meets only the few versions of its month.  The busy keys
-    are flagged through a broadcast list whose size is counted first; above
-    ``busy_key_limit`` keys every key is bucketed by month instead.
+    Left rows with no valid version (or a NULL key or time) keep NULL attributes.  The versions
+    of a key must not overlap, so at most one of them has no end, and it is found by the key
+    alone.  Ended versions are listed under every calendar year they touch, so a row of a busy
+    key, which may have hundreds of versions, is tested against those of its own year only.
     """
-    lo_hi = left.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).first()
-    if lo_hi["lo"] is None:
-        return left.select("*", *[F.lit(None).cast(versions.schema[a].dataType).alias(prefix + a)
-                                  for a in attributes])
-    first_month = F.date_trunc("month", F.lit(lo_hi["lo"]).cast("timestamp"))
-    last_month = F.date_trunc("month", F.lit(lo_hi["hi"]).cast("timestamp"))
-    lhs = left.withColumn("__at", at.cast("timestamp"))
-    live = versions.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
-
-    busy = (live.groupBy(F.col(key).alias("__bk")).count()
-                .filter(F.col("count") > dense_versions).select("__bk"))
-    n_busy = busy.count()
-    if n_busy == 0:
-        lhs = lhs.withColumn("__busy", F.lit(False))
-        live = live.withColumn("__busy", F.lit(False))
-    elif n_busy <= busy_key_limit:
-        flags = F.broadcast(busy.withColumn("__busy", F.lit(True)))
-        lhs = (lhs.join(flags, lhs[key] == flags["__bk"], "left").drop("__bk")
-                  .withColumn("__busy", F.coalesce("__busy", F.lit(False))))
-        live = (live.join(flags, live[key] == flags["__bk"], "left").drop("__bk")
-                    .withColumn("__busy", F.coalesce("__busy", F.lit(False))))
-    else:
-        lhs = lhs.withColumn("__busy", F.lit(True))
-        live = live.withColumn("__busy", F.lit(True))
-
-    # A sentinel bucket (the epoch) stands for "the whole time line" of a quiet key.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp")
-    lhs = lhs.withColumn("__lm", F.when(F.col("__busy"), F.date_trunc("month", F.col("__at")))
-                         .otherwise(epoch))
-    start = F.greatest(F.date_trunc("month", F.col("valid_from")), first_month)
-    end = F.least(F.date_trunc("month", F.coalesce(F.col("valid_to"), last_month)), last_month)
-    months = F.when(F.col("__busy"), F.sequence(start, end, F.expr("interval 1 month"))) \
-              .otherwise(F.array(epoch))
-    v = (live.filter(~F.col("__busy") | (start <= end))
-             .select(F.col(key).alias("__vk"), F.col("valid_from").alias("__vf"),
-                     F.col("valid_to").alias("__vt"),
-                     *[F.col(a).alias(prefix + a) for a in attributes],
-                     F.explode(months).alias("__m")))
-    cond = ((lhs[key] == v["__vk"]) & (lhs["__lm"] == v["__m"])
-            & (v["__vf"] <= lhs["__at"]) & (v["__vt"].isNull() | (lhs["__at"] < v["__vt"])))
-    joined = lhs.join(v, cond, "left")
-    return joined.drop("__at", "__lm", "__busy", "__vk", "__vf", "__vt", "__m")
+    values = F.struct(*attributes)
+    lasting = versions.filter("valid_to IS NULL").select(
+        F.col(key).alias("__ok"), F.col("valid_from").alias("__of"), values.alias("__open"))
+    ended = versions.filter("valid_from < valid_to").select(
+        F.col(key).alias("__ek"), F.col("valid_from").alias("__ef"),
+        F.col("valid_to").alias("__et"), values.alias("__ended"),
+        F.explode(F.sequence(F.year("valid_from"), F.year("valid_to"))).alias("__year"))
+    rows = left.withColumn("__at", at.cast("timestamp"))
+    joined = (rows
+              .join(lasting, (rows[key] == F.col("__ok")) & (F.col("__of") <= F.col("__at")), "left")
+              .join(ended, (rows[key] == F.col("__ek")) & (F.year("__at") == F.col("__year"))
+                    & (F.col("__ef") <= F.col("__at")) & (F.col("__at") < F.col("__et")), "left"))
+    return joined.select(*[rows[c] for c in left.columns], *[
+        F.when(F.col("__ok").isNotNull(), F.col(f"__open.{a}")).otherwise(F.col(f"__ended.{a}"))
+        .alias(prefix + a) for a in attributes])

@@ -23,7 +23,7 @@ import json
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,15 +77,31 @@ def evolve_schema(stored: T.StructType | None, seen: T.StructType) -> T.StructTy
 
 
 # ---- alignment and rescue -------------------------------------------------------------------
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-            T.DecimalType)
+# Types between which a conversion may lose part of a value.
+_SCALES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def _fits(original: Column, converted: Column, source: T.DataType, target: T.DataType) -> Column:
-    """The converted value represents the original (NULL in gives NULL out)."""
+def _converted(df: DataFrame, value: Column, target: T.DataType) -> Column:
+    """``value`` as ``target``, through text where Spark has no direct cast, else NULL."""
+    for candidate in (value, value.cast("string")):
+        converted = candidate.try_cast(target)
+        try:
+            df.select(converted)
+        except AnalysisException:
+            continue
+        return converted
+    return F.lit(None).cast(target)
+
+
+def _fits(df: DataFrame, original: Column, converted: Column, source: T.DataType,
+          target: T.DataType) -> Column:
+    """The converted value represents the original (NULL in gives NULL out).
+
+    Numbers, dates and timestamps must come back unchanged when converted back.
+    """
     ok = original.isNull() | converted.isNotNull()
-    if isinstance(source, _NUMERIC) and isinstance(target, _NUMERIC):
-        ok = ok & (original.isNull() | converted.cast(source).eqNullSafe(original))
+    if isinstance(source, _SCALES) and isinstance(target, _SCALES):
+        ok = ok & _converted(df, converted, source).eqNullSafe(original)
     return ok
 
 
@@ -102,8 +118,8 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         if src.dataType == field.dataType:
             cols.append(original.alias(field.name))
             continue
-        converted = original.try_cast(field.dataType)
-        fits = _fits(original, converted, src.dataType, field.dataType)
+        converted = _converted(df, original, field.dataType)
+        fits = _fits(df, original, converted, src.dataType, field.dataType)
         cols.append(F.when(fits, converted).alias(field.name))
         text = original.cast("string") if not isinstance(src.dataType, (T.StructType,
                                                                         T.ArrayType,

@@ -208,16 +208,13 @@ def test_as_of_join_matches_brute_force(spark):
     facts = [(i, rng.choice([0, 1, 2, 3, 4, None]),
               base + dt.timedelta(days=rng.randint(-30, 950))) for i in range(300)]
     fdf = spark.createDataFrame(facts, "id int, k int, at timestamp")
-    # Quiet keys only, some busy keys, and every key busy (the list is over its limit).
-    for dense, limit in [(16, 100), (5, 100), (0, 0)]:
-        out = as_of_join(fdf, vdf, "k", F.col("at"), ["attr"], dense_versions=dense,
-                         busy_key_limit=limit)
-        got = {r.id: r.attr for r in out.collect()}
-        assert len(got) == len(facts) == out.count()
-        for fid, k, at in facts:
-            match = [a for kk, a, f, t in versions
-                     if kk == k and f <= at and (t is None or at < t)]
-            assert got[fid] == (match[0] if match else None)
+    out = as_of_join(fdf, vdf, "k", F.col("at"), ["attr"])
+    got = {r.id: r.attr for r in out.collect()}
+    assert len(got) == len(facts) == out.count()
+    for fid, k, at in facts:
+        match = [a for kk, a, f, t in versions
+                 if kk == k and f <= at and (t is None or at < t)]
+        assert got[fid] == (match[0] if match else None)
     assert valid_at(vdf, F.lit(base + dt.timedelta(days=5000))).count() == 5
 
 

@@ -9,11 +9,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starforge.operators.history import scd2_versions
 from starforge.sources.tables import Warehouse
 from starforge.streaming.changes import apply_changes_scd2, stage_changes, staged_rule_failures
-from starforge.streaming.ingest import IngestRun, ingest_files, read_bronze
+from starforge.streaming.ingest import IngestRun, align_to_schema, ingest_files, read_bronze
 
 
 def land(spark, df, folder):
@@ -74,6 +75,43 @@ def test_new_column_and_rescued_value(spark, workdir):
     assert rows[4].amount is None and json.loads(rows[4]._rescued_data) == {"amount": "bad"}
 
 
+def test_values_of_other_types_are_rescued_unless_they_convert_exactly(spark):
+    noon, midnight = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 1)
+    schema = StructType().add("day", "date").add("n", "long").add("at", "timestamp")
+    cases = [  # column, its type in the file, value, stored value (None: rescued)
+        ("day", "bigint", 2024, None), ("day", "timestamp", noon, None),
+        ("day", "timestamp", midnight, midnight.date()), ("day", "string", "2024-05-01",
+                                                          midnight.date()),
+        ("day", "boolean", True, None), ("n", "date", midnight.date(), None),
+        ("n", "double", 1.5, None), ("n", "double", 2.0, 2), ("n", "array<int>", [1], None),
+        ("at", "date", midnight.date(), midnight), ("at", "string", "soon", None)]
+    for column, kind, value, expected in cases:
+        rows = spark.createDataFrame([(value,), (None,)], f"{column} {kind}")
+        kept, empty = align_to_schema(rows, schema).collect()
+        assert kept[column] == expected, (column, kind, value)
+        assert (kept._rescued_data is None) == (expected is not None), (column, kind, value)
+        assert empty[column] is None and empty._rescued_data is None
+
+
+def test_stage_without_accepted_rows_and_with_another_bucket_count(spark, workdir):
+    schema, stage = "k bigint, seq bigint", f"{workdir}/stage"
+    wh = Warehouse(spark, workdir)
+
+    def load(rows, name, buckets):
+        land(spark, spark.createDataFrame(rows, schema), f"{workdir}/landing/{name}")
+        stage_changes(spark, spark.readStream.schema(schema).parquet(f"{workdir}/landing/*"),
+                      stage, f"{workdir}/ckpt_stage", {"has_key": "k IS NOT NULL"}, ["k", "seq"],
+                      keys=["k"], buckets=buckets)
+        apply_changes_scd2(spark, stage, f"{workdir}/ckpt_apply", wh, "gold", "dim", ["k"],
+                           lambda changes: changes.select("k", "seq"))
+        return sorted(map(tuple, wh.read("gold", "dim").collect()))
+
+    assert load([(None, 1)], "f0", 8) == []
+    first = [(k, 1) for k in range(20)]
+    assert load(first, "f1", 8) == first
+    assert load([(k, 2) for k in range(20)], "f2", 3) == sorted(first + [(k, 2) for k in range(20)])
+
+
 def test_streaming_history_does_not_depend_on_batches(spark, workdir):
     t = dt.datetime(2024, 1, 1)
     schema = "k bigint, v string, ts timestamp, seq bigint"
