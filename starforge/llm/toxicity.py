@@ -1,9 +1,10 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Only whole documents carry labels, so tokens are labelled first: a word beginning (or word) that
-is found in toxic documents far more often than chance allows marks its tokens as toxic.  A
-two-state chain is then trained on those tokens, and its forward-backward marginals give the
-offending spans and one score per document.
+is found, or repeated, in toxic documents more often than chance allows marks its tokens as toxic.
+A two-state chain is then trained on those tokens and learns how much each mark is worth, as clean
+documents can hold it too.  Its forward-backward marginals give the offending spans and one score
+per document.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +25,8 @@ from starforge.llm.texts import held_out, labelled_sample, read_table, slices
 
 TOKEN = re.compile(r"\w+")
 PREFIXES = (3, 4, 5, 6, 7)
+TIMES = (1, 2, 4)        # how often a text repeats a feature, in a thousand words
+COPY = 0.5               # share of common word pairs from which a text is a copy
 MAX_TOXIC_TEXTS = 1_000
 MAX_CLEAN_TEXTS = 3_000
 CHAIN_TOKENS = 60_000
@@ -39,18 +42,52 @@ def features(word: str) -> list[str]:
     return [f"{word[:n]}-" for n in PREFIXES if len(word) >= n] + [word]
 
 
+Mark = tuple[str, int]   # a feature, and how often a text has it at least
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the toxic state against the clean one; ``transition[i][j]`` follows i with j."""
 
-    weights: dict[str, float] = field(default_factory=dict)
+    weights: dict[Mark, float] = field(default_factory=dict)
     bias: float = -12.0
     transition: tuple = ((0.5, 0.5), (0.5, 0.5))
 
-    def emission(self, word: str) -> float:
-        """Log-odds of the toxic state; overlapping beginnings of one word share their weight."""
-        own = [self.weights[f] for f in features(word) if f in self.weights]
-        return self.bias + (sum(own) / len(own) if own else 0.0)
+
+def repeats(count: int, n_words: int) -> int:
+    """Occurrences in a thousand words, and at least 1; a shorter text counts as a thousand."""
+    return max(1, count * 1_000 // max(1_000, n_words))
+
+
+class Marker(dict):
+    """Marked features by word; emptied when full, so that its memory stays bounded."""
+
+    def __init__(self, marks: Iterable[Mark]):
+        super().__init__()
+        self.times: dict[str, list[int]] = {}
+        for feature, least in sorted(marks):
+            self.times.setdefault(feature, []).append(least)
+        self.heads = {f[:PREFIXES[0]] for f in self.times}
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        known = word[:PREFIXES[0]] in self.heads
+        value = self[word] = tuple(f for f in features(word) if f in self.times) if known else ()
+        return value
+
+    def marks(self, words: list[str]) -> list[tuple[Mark, ...]] | None:
+        """For each word of a text the highest mark that each of its features reaches, if any."""
+        own = list(map(self.__getitem__, words))
+        if not any(own):
+            return None
+        reached = {}
+        for feature, count in Counter(f for found in own for f in found).items():
+            often = repeats(count, len(words))
+            if passed := [least for least in self.times[feature] if least <= often]:
+                reached[feature] = (feature, passed[-1])
+        return [tuple(reached[f] for f in found if f in reached) for found in own] \
+            if reached else None
 
 
 def _states(odds: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
@@ -109,82 +146,117 @@ def chain_marginals(odds: np.ndarray, first: np.ndarray,
 
 
 def without_copies(texts: list[str]) -> list[str]:
-    """Drop texts that share one of three smallest word-pair hashes with an earlier text.
+    """Drop texts that have COPY of their word pairs, or more, in common with an earlier text.
 
-    Near copies almost always share one, other texts hardly ever.
+    Only texts that share one of 16 smallest hashes are compared; copies almost always do.
     """
-    seen: set[tuple[int, int]] = set()
-    kept = []
+    odds = np.random.default_rng(7).integers(1 << 31, 1 << 32, 16, np.uint64) | np.uint64(1)
+    holders: dict[tuple[int, int], list[int]] = {}
+    kept: list[str] = []
+    pairs_of: list[set[int]] = []
     for text in texts:
         words = TOKEN.findall(text.lower())
-        pairs = np.array([zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])]
-                         or [zlib.crc32(text.encode())], np.uint64)
-        least = {(k, int((pairs * np.uint64(odd) % np.uint64(2**61 - 1)).min()))
-                 for k, odd in enumerate((2654435761, 2246822519, 3266489917))}
-        if not least & seen:
-            kept.append(text)
-        seen |= least
+        pairs = {zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])} or {
+            zlib.crc32(text.encode())}
+        hashes = np.fromiter(pairs, np.uint64, len(pairs))
+        least = [(k, int((hashes * odd % np.uint64(2**61 - 1)).min())) for k, odd in enumerate(odds)]
+        near = {i for key in least for i in holders.get(key, ())}
+        if any(len(pairs & pairs_of[i]) >= COPY * len(pairs | pairs_of[i]) for i in near):
+            continue
+        for key in least:
+            holders.setdefault(key, []).append(len(kept))
+        kept.append(text)
+        pairs_of.append(pairs)
     return kept
 
 
-def toxic_markers(toxic: list[str], clean: list[str]) -> set[str]:
-    """Features that are found in toxic documents far more often than chance allows.
+def _marks_held(text: str, heads: set[str] | None = None) -> list[Mark]:
+    """Every mark that a text reaches, for words with one of ``heads``."""
+    words = TOKEN.findall(text.lower())
+    counts: Counter[str] = Counter()
+    for word, count in Counter(words).items():
+        if heads is None or word[:PREFIXES[0]] in heads:
+            for feature in features(word):
+                counts[feature] += count
+    return [(f, least) for f, count in counts.items() for least in TIMES
+            if least <= repeats(count, len(words))]
+
 
-    A feature counts if nine in ten of its documents are toxic and if so many would all be toxic
-    by chance with a probability below 1 % over all features tried.  ``toxic`` must hold no
-    copies, which would promote their ordinary words.
+def toxic_marks(toxic: list[str], clean: list[str]) -> set[Mark]:
+    """Marks that are found in toxic documents more often than chance allows.
+
+    The toxic share of a mark's documents must lie so far above that of all documents that chance
+    would lift any of the marks tried as far with a probability below 1 % (Chernoff's bound).
+    A beginning gives way to a longer one with stronger evidence, which it only reflects.
+    ``toxic`` must hold no copies, which would promote their ordinary words.
     """
-    found: Counter[str] = Counter()
-    for text in toxic:
-        words = set(TOKEN.findall(text.lower()))
-        found.update({f for w in words for f in features(w)})
-    tried = {f: n for f, n in found.items() if n >= 3}
-    if not tried or not clean:
+    found = Counter(m for text in toxic for m in _marks_held(text))
+    if not found or not clean:
         return set()
-    surprise = math.log((len(toxic) + len(clean)) / len(toxic))
-    needed = math.log(100 * len(tried)) / surprise
-    tried = {f: n for f, n in tried.items() if n >= needed}
-    heads = {f[:PREFIXES[0]] for f in tried}
-    elsewhere: Counter[str] = Counter()
-    for text in clean:
-        words = {w for w in set(TOKEN.findall(text.lower())) if w[:PREFIXES[0]] in heads}
-        elsewhere.update({f for w in words for f in features(w) if f in tried})
-    return {f for f, n in tried.items() if elsewhere[f] * 9 <= n}
+    base = len(toxic) / (len(toxic) + len(clean))
+    needed = math.log(100 * len(found))
+    # Even if no clean document has it, a rarer mark cannot reach the bound.
+    tried = {m: n for m, n in found.items() if n * -math.log(base) >= needed}
+    heads = {f[:PREFIXES[0]] for f, _ in tried}
+    elsewhere = Counter(m for text in clean for m in _marks_held(text, heads) if m in tried)
+    evidence: dict[Mark, float] = {}
+    best: dict[str, float] = {}
+    for mark, n in tried.items():
+        share = n / (n + elsewhere[mark])
+        if share > base:
+            value = n * math.log(share / base)
+            if elsewhere[mark]:
+                value += elsewhere[mark] * math.log((1 - share) / (1 - base))
+            if value >= needed:
+                evidence[mark] = value
+                best[mark[0]] = max(value, best.get(mark[0], 0.0))
+    longer: dict[str, float] = {}
+    for feature, value in best.items():
+        for shorter in features(feature.rstrip("-"))[:-1]:
+            if shorter != feature:
+                longer[shorter] = max(value, longer.get(shorter, 0.0))
+    return {m for m in evidence if longer.get(m[0], 0.0) <= best[m[0]]}
+
+
+def _rare_marks_first(texts: list[str], marker: Marker) -> list[str]:
+    """Order texts so that the chain soon sees every mark; those without any come last."""
+    seen: Counter[Mark] = Counter()
+    turns = []
+    for text in texts:
+        held = {m for own in marker.marks(TOKEN.findall(text.lower())) or () for m in own}
+        turns.append(min((seen[m] for m in held), default=len(texts)))
+        seen.update(held)
+    return [texts[i] for i in sorted(range(len(texts)), key=turns.__getitem__)]
 
 
 def fit_toxicity(toxic: list[str], clean: list[str], rounds: int = 25) -> ToxicityModel:
-    """Train the chain on tokens labelled by ``toxic_markers``; without any, every score is low."""
+    """Train the chain on tokens labelled by ``toxic_marks``; without any, every score is low."""
     toxic = without_copies(toxic)
-    markers = toxic_markers(toxic, clean)
-    if not markers:
+    names = sorted(toxic_marks(toxic, clean))
+    if not names:
         return ToxicityModel()
 
-    heads = {f[:PREFIXES[0]] for f in markers}
-
-    def marked(word: str) -> bool:
-        return word[:PREFIXES[0]] in heads and not markers.isdisjoint(features(word))
-
-    # Clean texts with a marker teach the most, so they come first.
-    hard = sorted(clean, key=lambda t: not any(map(marked, set(TOKEN.findall(t.lower())))))
-    words: list[str] = []
+    marker = Marker(names)
+    toxic, hard = (_rare_marks_first(texts, marker) for texts in (toxic, clean))
+    tokens: list[tuple[Mark, ...]] = []
     starts: list[int] = []
     labels: list[bool] = []
     for pair in zip(toxic, [*hard, *[""] * len(toxic)], strict=False):
         for text, label in zip(pair, (True, False), strict=True):
-            if found := TOKEN.findall(text.lower()):
-                starts.append(len(words))
-                words += found
-                labels += [label and marked(w) for w in found]
-        if len(words) > CHAIN_TOKENS:
+            if words := TOKEN.findall(text.lower()):
+                starts.append(len(tokens))
+                found = marker.marks(words) or [()] * len(words)
+                tokens += found
+                labels += [label and bool(marks) for marks in found]
+        if len(tokens) > CHAIN_TOKENS:
             break
-    first = np.zeros(len(words), bool)
+    first = np.zeros(len(tokens), bool)
     first[starts] = True
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    token = np.fromiter((vocabulary[w] for w in words), np.int64, len(words))
-    # Weights exist for what toxic tokens show, so that other words carry the bias alone.
-    names = sorted(markers)
-    column = {f: i for i, f in enumerate(names)}
-    pairs = [(i, column[f]) for w, i in vocabulary.items() for f in features(w) if f in column]
+    # Tokens with the same marks are alike; those without any carry the bias alone.
+    vocabulary = {marks: i for i, marks in enumerate(dict.fromkeys(tokens))}
+    token = np.fromiter((vocabulary[marks] for marks in tokens), np.int64, len(tokens))
+    column = {mark: i for i, mark in enumerate(names)}
+    pairs = [(i, column[mark]) for marks, i in vocabulary.items() for mark in marks]
     rows, columns = np.array(pairs, np.int64).reshape(-1, 2).T
     share = np.bincount(rows, minlength=len(vocabulary))
     gold = np.array(labels, float)
@@ -210,37 +282,26 @@ def fit_toxicity(toxic: list[str], clean: list[str], rounds: int = 25) -> Toxici
                          tuple(map(tuple, (transition / transition.sum()).tolist())))
 
 
-class _Memo(dict):
-    """Emission by word; emptied when full, so that its memory stays bounded."""
-
-    def __init__(self, model: ToxicityModel):
-        super().__init__()
-        self.model = model
-        self.heads = {f[:PREFIXES[0]] for f in model.weights}
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        known = word[:PREFIXES[0]] in self.heads
-        value = self[word] = self.model.emission(word) if known else self.model.bias
-        return value
-
-
-def tag_texts(texts: list[str], model: ToxicityModel, memo: dict | None = None) -> list[tuple]:
+def tag_texts(texts: list[str], model: ToxicityModel, marker: Marker | None = None) -> list[tuple]:
     """(score, spans) of each text; a span is (start, end, marginal) in characters.
 
     The score is the chance that any token is toxic, over tokens with a marginal of 0.01 or more.
     """
-    memo = _Memo(model) if memo is None else memo
-    found = [TOKEN.findall(t.lower()) for t in texts]
-    odds_of = [np.fromiter(map(memo.__getitem__, w), float, len(w)) for w in found]
+    marker = Marker(model.weights) if marker is None else marker
+    weights = model.weights
     # Where no word speaks for toxicity every marginal is the same, and below the least one.
-    asked = [i for i, o in enumerate(odds_of) if len(o) and o.max() > model.bias]
+    asked, odds_of = [], []
+    for i, text in enumerate(texts):
+        if marks := marker.marks(TOKEN.findall(text.lower())):
+            # Overlapping beginnings of one word share their weight.
+            odds_of.append([model.bias + (sum(map(weights.__getitem__, own)) / len(own) if own
+                                          else 0.0) for own in marks])
+            asked.append(i)
     out: list[tuple] = [(0.0, [])] * len(texts)
     if not asked:
         return out
-    odds = np.concatenate([odds_of[i] for i in asked])
-    counts = np.array([len(odds_of[i]) for i in asked])
+    odds = np.concatenate(odds_of)
+    counts = np.array(list(map(len, odds_of)))
     ends = np.cumsum(counts)
     first = np.zeros(len(odds), bool)
     first[ends - counts] = True
@@ -277,12 +338,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
     """
     @F.pandas_udf(RESULT)
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        memo = _Memo(model)
+        marker = Marker(model.weights)
         for batch in batches:
             texts = batch.fillna("").tolist()
             rows: list[tuple] = []
             for start, end in slices([len(t) for t in texts]):
-                rows += tag_texts(texts[start:end], model, memo)
+                rows += tag_texts(texts[start:end], model, marker)
             yield pd.DataFrame({
                 "score": [r[0] for r in rows],
                 "spans": [[{"start": a, "end": b, "marginal": m} for a, b, m in r[1]]

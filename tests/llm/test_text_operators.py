@@ -100,6 +100,24 @@ def test_toxic_words_are_found_where_they_stand(spark):
         "zzgrub", "zzgrubs", "qqvile"}
 
 
+def test_words_that_only_toxic_texts_repeat_are_found():
+    # Made-up texts: clean ones hold the word too, but once.
+    rng = random.Random(8)
+    toxic = [f"qqvile {t} qqvile qqvile" for t in sentences(rng, 150)]
+    clean = [t + " qqvile" * (i % 3 == 0) for i, t in enumerate(sentences(rng, 450))]
+    model = toxicity.fit_toxicity(toxic[:100], clean[:300])
+    assert all(score >= 0.7 for score, _ in toxicity.tag_texts(toxic[100:], model))
+    assert all(score < 0.5 for score, _ in toxicity.tag_texts(clean[300:], model))
+
+
+def test_only_similar_texts_are_copies():
+    rng = random.Random(9)
+    texts = sentences(rng, 60)
+    shared = [f"{t} the same few words close every one of these notes" for t in texts]
+    assert toxicity.without_copies(shared) == shared
+    assert toxicity.without_copies(shared + [f"{t} again" for t in shared]) == shared
+
+
 def test_chain_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     odds, move = rng.normal(0, 2, 7), np.array([[0.4, 0.1], [0.2, 0.3]])
