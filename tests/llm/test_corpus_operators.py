@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import backoff, kmeans_tree, parity_join, quotations
@@ -38,23 +39,40 @@ def test_similar_groups_match_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_backoff_scores_match_plain_counts(spark, monkeypatch):
-    texts = ["the cat sat on the mat", "the cat ran", "a dog sat on the mat", None, "THE cat"]
+@pytest.mark.parametrize("frequent", [0, 4, 512])
+def test_backoff_scores_match_plain_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(backoff, "FREQUENT", frequent)
+    rng = random.Random(7)
+    texts = ["the cat sat on the mat", "the cat ran", "a dog sat on the mat", None, "THE cat", "on"]
+    texts += [" ".join(rng.choices("abcdefghijkl", range(1, 13), k=rng.randint(1, 30)))
+              for _ in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in backoff.backoff_scores(docs).collect()}
     words = [(t or "").lower().split() for t in texts]
-    single = Counter(w for t in words for w in t)
-    pairs = Counter(p for t in words for p in zip(t, t[1:]))
-    total = sum(single.values())
+
+    def grams(text, n):
+        return Counter(zip(*(text[k:] for k in range(n))))
+
+    every = {n: sum((grams(t, n) for t in words), Counter()) for n in (1, 2, 3)}
+    total = sum(every[1].values())
     for i, text in enumerate(words):
-        score = math.log(single[text[0]] / total) if text else 0.0
-        own = Counter(zip(text, text[1:]))
-        for (a, b), count in own.items():
-            others = pairs[a, b] - count
-            score += count * math.log(others / single[a] if others else 0.4 * single[b] / total)
+        own = {n: grams(text, n) for n in (2, 3)}
+
+        def share(gram):
+            if len(gram) == 1:
+                return every[1][gram] / total
+            others = every[len(gram)][gram] - own[len(gram)][gram]
+            return others / every[len(gram) - 1][gram[:-1]] if others else 0.4 * share(gram[1:])
+
+        score = sum(math.log(share(tuple(text[max(0, k - 2):k + 1]))) for k in range(len(text)))
         assert got[i].n_words == len(text) and abs(got[i].log_score - score) < 1e-9
 
 
+def test_different_words_never_share_counts():
+    words = [f"word{i}" for i in range(300_000)]
+    assert len(set(backoff.word_ids(" ".join(words), backoff.WordIds()).tolist())) == len(words)
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = [v.tolist() for v in rng.normal(size=(300, 8)).astype(np.float32)]
