@@ -36,13 +36,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that the languages' shares come closer to each other."""
+    """Drop and repeat documents so that the languages' shares come closer to each other."""
     model = mixing.fit_domains(docs, read_table(spark, folder, "labels"))
     members = stored(docs.select(mixing.membership("text", model).alias("m")).select("m.*"),
                      "memberships")
     rates = mixing.fit_rates(members, temper=TEMPER)
-    most = members.agg(F.max(rates.column(F.col("posterior")))).first()[0] or 1.0
-    return mixing.drawn(docs, model, rates, most)
+    return mixing.drawn(docs, model, rates)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

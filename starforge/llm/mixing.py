@@ -156,12 +156,15 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
                           rates.column(F.col("posterior")).alias("rate"))
 
 
-def drawn(docs: DataFrame, model: DomainModel, rates: Rates, most: float) -> DataFrame:
-    """Keep each document with the chance ``rate / most``; the same ids are drawn every time.
+def drawn(docs: DataFrame, model: DomainModel, rates: Rates) -> DataFrame:
+    """Repeat each document as often as its rate says; the same ids are drawn every time.
 
-    ``most`` is the largest rate, so the best-paid domain stays whole and the mixture is met
-    without repeating a document.
+    A rate of 2.3 gives two copies, and a third with a chance of 0.3.  So the expected tokens of
+    every domain meet their target, and no document with a rate of 1 or more is lost.
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rate = _let(membership("text", model)["posterior"], rates.column)
-    return docs.filter(chance < rate / F.lit(most))
+    copies = _let(rate, lambda r: F.floor(r) + (chance < r - F.floor(r)).cast("long"))
+    # A plain explode would compute the rate a second time, to filter out what has no copies.
+    each = F.explode_outer(F.array_repeat(F.lit(True), copies.cast("int")))
+    return docs.withColumn("_copy", each).filter("_copy").drop("_copy")

@@ -154,3 +154,15 @@ def test_rates_meet_the_targets(spark):
     assert first == pytest.approx(0.3, abs=1e-3) and min(r.r for r in got) >= 0
     empty = members.limit(0)
     assert mixing.fit_rates(empty, [0.5, 0.5]).steps == []
+
+
+def test_documents_are_drawn_as_often_as_their_rate_says(spark):
+    model = mixing.DomainModel(["en"], [0.0], [[0.0] * mixing.VOCABULARY])
+    docs = frame(spark, ["some words"] * 2_000)
+    for rate in (0.4, 1.0, 2.3):
+        drawn = mixing.drawn(docs, model, mixing.Rates([1.0], [[1.0 - rate]]))
+        copies = Counter(r.doc_id for r in drawn.collect())
+        assert drawn.columns == docs.columns
+        assert sum(copies.values()) == pytest.approx(rate * 2_000, rel=0.08)
+        assert set(copies.values()) <= {int(rate), int(rate) + 1}
+        assert rate < 1 or len(copies) == 2_000
