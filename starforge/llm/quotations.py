@@ -1,9 +1,11 @@
 """Conversations from messages that quote each other.
 
-Lines that start with ``>`` are quotes, and each further ``>`` is one level deeper.  Quoted lines
-are normalised, hashed and joined to the first message that wrote them.  A message answers the
-latest message that it quotes directly.  The answers form threads, which are returned in reply
-order and without the quotes.
+Lines that start with ``>`` are quotes, and each further ``>`` is one level deeper.  All that a
+message quotes is normalised, hashed as one chain with its deeper levels and joined to the message
+that reads the same, so short texts that many write are told apart by what they quote themselves.
+Where only parts are quoted, single lines are joined to the first message that wrote them, and the
+latest such message is answered.  The answers form threads, which are returned in reply order and
+without the quotes.
 """
 
 from __future__ import annotations
@@ -50,17 +52,44 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("passages")))
 
 
+def quoted_messages(messages: DataFrame) -> DataFrame:
+    """(message_id, parent_id) of messages that quote an earlier one as a whole.
+
+    Replies may leave out the deepest levels, so a message can be found by its text down to any
+    level.  Of messages that read the same down to there, the first one counts.
+    """
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(
+        quote_level(x).alias("level"), passage(x).alias("passage"))), lambda x: x["passage"] != "")
+    read = messages.select("message_id", lines.alias("lines"))
+    deepest = F.array_max(F.transform("lines", lambda x: x["level"]))
+    keys = [F.xxhash64("chain").alias("key"), F.hash("chain").alias("check")]
+    sources = (read.select("message_id", "lines", F.explode(F.sequence(F.lit(0), deepest))
+                           .alias("depth"))
+               .select("message_id", F.filter("lines", lambda x: x["level"] <= F.col("depth"))
+                       .alias("chain")).filter(F.size("chain") > 0)
+               .select("message_id", *keys)
+               .groupBy("key", "check").agg(F.min("message_id").alias("parent_id")))
+    quotes = (read.filter(deepest > 0).select("message_id", F.transform(
+        F.filter("lines", lambda x: x["level"] > 0), lambda x: F.struct(
+            (x["level"] - 1).alias("level"), x["passage"].alias("passage"))).alias("chain"))
+              .select("message_id", *keys))
+    return (quotes.join(sources, ["key", "check"]).filter("parent_id < message_id")
+            .groupBy("message_id").agg(F.max("parent_id").alias("parent_id")))
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """(thread_id, depth, message_id, parent_id, text) with quotes removed from the text.
 
-    ``parent_id`` is the latest message quoted at the first level, or null; ``thread_id`` is the
-    message that the thread starts with, and ``depth`` counts the answers between them.  Ordered
-    by depth and message_id, every message follows the one that it answers.  A null text stays
-    null; rows that share a message_id share their place.
+    ``parent_id`` is the message quoted as a whole, else the latest one with a line quoted at the
+    first level, or null; ``thread_id`` is the message that the thread starts with, and ``depth``
+    counts the answers between them.  Ordered by depth and message_id, every message follows the
+    one that it answers.  A null text stays null; rows that share a message_id share their place.
     """
-    links = link_quotes(messages).filter("level = 1").groupBy("message_id").agg(
-        F.max("source_id").alias("parent_id"))
-    own = messages.select("message_id").distinct().join(links, "message_id", "left")
+    whole = stored(quoted_messages(messages), "quoted")
+    parts = (link_quotes(messages).filter("level = 1").join(whole, "message_id", "left_anti")
+             .groupBy("message_id").agg(F.max("source_id").alias("parent_id")))
+    own = messages.select("message_id").distinct().join(whole.unionByName(parts), "message_id",
+                                                        "left")
     # Each round doubles the number of answers that ``top`` lies above a message.
     place = stored(own.select("message_id", "parent_id",
                               F.coalesce("parent_id", "message_id").alias("top"),

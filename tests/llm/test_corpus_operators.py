@@ -103,3 +103,14 @@ def test_threads_without_quotes(spark):
     assert got == {1: (1, 0, None, "Shall we meet?"), 2: (1, 1, 1, "Yes, at noon."),
                    3: (1, 2, 2, "See you."), 4: (4, 0, None, "Other matter"),
                    5: (5, 0, None, "Hello"), 6: (6, 0, None, None)}
+
+
+def test_repeated_messages_are_told_apart_by_what_they_quote(spark):
+    # Invented mail: both talks hold the same thanks, and the second one is answered.
+    mail = [(1, "Here is the plan"), (2, "> Here is the plan\nThanks"), (3, "Lunch at one?"),
+            (4, "> Lunch at one?\nThanks"), (5, ">> Lunch at one?\n> Thanks\nWelcome"),
+            (6, ">> Thanks\n> Welcome\nBye")]
+    messages = spark.createDataFrame(mail, "message_id long, text string")
+    got = {r.message_id: (r.thread_id, r.parent_id)
+           for r in quotations.reply_threads(messages).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (3, 5)}
