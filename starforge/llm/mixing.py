@@ -9,6 +9,7 @@ domains' totals, so each is one aggregation; all steps are DataFrame expressions
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from starforge.llm.texts import SPACES, read_table, stored
 
 MAX_LABELLED = 4_000    # labelled documents that the classifier learns from
-MAX_DOMAINS = 50        # domains kept, the most frequent first
 VOCABULARY = 1 << 11    # words are hashed to so many classifier weights
 EVIDENCE_WORDS = 30.0   # a long text counts as so many independent words
 TEMPER = 0.7            # default targets are the natural shares to this power
@@ -56,20 +56,27 @@ def words_of(text: str) -> Column:
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domain: str = "lang") -> DomainModel:
-    """Learn the values of ``domain`` from at most MAX_LABELLED documents listed in ``labels``.
+    """Learn the values of ``domain`` from MAX_LABELLED of the documents listed in ``labels``.
 
-    At most MAX_DOMAINS x VOCABULARY counts reach the driver.  Documents without a text or domain
-    teach nothing.
+    A domain that these miss adds one document, so every labelled domain is known.  At most
+    VOCABULARY counts for each domain reach the driver.  Documents without a text or domain teach
+    nothing.
     """
-    chosen = labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    first = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = labels.select("doc_id").orderBy(*first).limit(MAX_LABELLED)
+    worded = docs.filter(F.size(words_of("text")) > 0).select("doc_id", domain).dropna()
+    each = worded.join(labels.select("doc_id"), "doc_id", "left_semi").groupBy(domain).agg(
+        F.min_by("doc_id", F.struct(*first)).alias("doc_id"))
+    chosen = chosen.union(each.select("doc_id"))
     known = (docs.select("doc_id", F.col(domain).alias("domain"), "text").dropna()
              .join(F.broadcast(chosen), "doc_id", "left_semi"))
     counts = (known.select("domain", F.explode(words_of("text")).alias("word"))
               .groupBy("domain", F.pmod(F.xxhash64("word"), F.lit(VOCABULARY)).alias("h")).count())
-    top = counts.groupBy("domain").agg(F.sum("count").alias("total")).orderBy(
-        F.desc("total"), "domain").limit(MAX_DOMAINS)
-    rows = counts.join(F.broadcast(top), "domain").collect()
-    totals = dict(sorted({r["domain"]: r["total"] for r in rows}.items()))
+    rows = counts.collect()
+    found: Counter[str] = Counter()
+    for r in rows:
+        found[r["domain"]] += r["count"]
+    totals = dict(sorted(found.items()))
     seen = {(r["domain"], r["h"]): r["count"] for r in rows}
     every = sum(totals.values())
 

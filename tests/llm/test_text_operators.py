@@ -166,3 +166,11 @@ def test_documents_are_drawn_as_often_as_their_rate_says(spark):
         assert sum(copies.values()) == pytest.approx(rate * 2_000, rel=0.08)
         assert set(copies.values()) <= {int(rate), int(rate) + 1}
         assert rate < 1 or len(copies) == 2_000
+
+
+def test_every_labelled_domain_is_known(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_LABELLED", 20)
+    docs = spark.createDataFrame([(i, f"d{i % 60:02}", f"word{i % 60} here") for i in range(180)],
+                                 "doc_id long, lang string, text string")
+    model = mixing.fit_domains(docs, docs.select("doc_id"))
+    assert model.domains == [f"d{i:02}" for i in range(60)]
