@@ -4,6 +4,7 @@ The tree is fitted on a bounded sample and every vector is stored in one leaf.
 leaves best bin first: a priority queue always opens the node whose centre is most similar to the
 query.  How many leaves are visited is calibrated: a few queries are compared with every vector,
 and the number is raised until the visited leaves would have held enough of the true neighbours.
+A query whose leaves hold too few vectors for a full answer goes on to further ones.
 """
 
 from __future__ import annotations
@@ -50,14 +51,19 @@ class Tree:
                 open_nodes += self.children[at]
         return node
 
-    def best_first(self, vector: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in the order in which the priority queue reaches them."""
+    def best_first(self, vector: np.ndarray, leaves: int, held: dict[int, int] | None = None,
+                   least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in the order in which the priority queue reaches them.
+
+        More follow until they hold ``least`` vectors; ``held`` has the number in each leaf.
+        """
         near = self.centres @ vector
-        queue, found = [(-near[0], 0)], []
-        while queue and len(found) < most:
+        queue, found, reached = [(-near[0], 0)], [], 0
+        while queue and (len(found) < leaves or reached < least):
             _, at = heapq.heappop(queue)
             if not self.children[at]:
                 found.append(at)
+                reached += held.get(at, 0) if held else 0
             for child in self.children[at]:
                 heapq.heappush(queue, (-near[child], child))
         return found
@@ -177,10 +183,13 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5) -> DataFr
     needed = sorted(order[t][at] for t, at in zip(truth["trial"], truth["leaf"], strict=True))
     visits = needed[math.ceil(RECALL * len(needed)) - 1] if needed else leaves
 
+    held = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
+
     @F.pandas_udf("array<int>")
     def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([tree.best_first(v, visits) for v in unit(matrix(batch))]
+            yield pd.Series([tree.best_first(v, visits, held, k + 1)
+                             for v in unit(matrix(batch))]
                             if len(batch) else [], dtype=object)
 
     visiting = stored(queries.withColumn("leaf", F.explode(route("embedding"))), "visits")

@@ -114,3 +114,16 @@ def test_repeated_messages_are_told_apart_by_what_they_quote(spark):
     got = {r.message_id: (r.thread_id, r.parent_id)
            for r in quotations.reply_threads(messages).collect()}
     assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (3, 5)}
+
+
+def test_small_leaves_still_give_full_answers(spark, monkeypatch):
+    # One large group and two of four vectors, each in a leaf of its own.
+    rng, centres = np.random.default_rng(3), np.eye(3)
+    tree = kmeans_tree.Tree(np.concatenate([[centres.mean(axis=0)], centres]),
+                            [[1, 2, 3], [], [], []])
+    monkeypatch.setattr(kmeans_tree, "fit_tree", lambda sample: tree)
+    vectors = np.repeat(centres, [400, 4, 4], axis=0) + rng.normal(0, 0.01, (408, 3))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())),
+                                  "vec_id long, embedding array<double>")
+    rows = kmeans_tree.nearest_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert len(rows) == 408 and all(r["count"] == 5 for r in rows)
