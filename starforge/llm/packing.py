@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm.texts import read_table
+from starforge.llm.texts import read_table, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"  # the same vocabulary, for an encoder that is fast on words
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST = 2_048
 END_ID = 1
-MEMO_WORDS = 500_000
+MEMO_BYTES = 16 << 20   # words and ids that a worker remembers; as objects they take some times more
 
 PIECE = "start long, length int, ids_crc32 long, ids binary, doc_tokens long"
 
@@ -43,6 +43,7 @@ class WordEncoder(dict):
 
     def __init__(self, folder: str):
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
@@ -55,13 +56,15 @@ class WordEncoder(dict):
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= MEMO_WORDS:
+        if self.held >= MEMO_BYTES:
             self.clear()
+            self.held = 0
         # None: the blank after this word belongs to a run of white space.
         value = None
         if word and not word[-1].isspace():
             value = np.array(self.words.encode_ordinary(" " + word), "<u4").tobytes()
         self[word] = value
+        self.held += 2 * len(word) + len(value or b"")
         return value
 
     def encode(self, text: str) -> bytes:
@@ -101,17 +104,22 @@ def pack(docs: DataFrame, tokenizers: str, text: str = "text", longest: int = LO
         encoder = load_encoder(tokenizers)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for value in batch.fillna(""):
-                ids = encoder.encode(value) + end
-                pieces, start = [], 0
-                for length in binary_lengths(len(ids) // 4, longest):
-                    own = ids[4 * start:4 * (start + length)]
-                    pieces.append({"start": start, "length": length, "ids_crc32": zlib.crc32(own),
-                                   "ids": own if with_ids else None, "doc_tokens": len(ids) // 4})
-                    start += length
-                rows.append(pieces)
-            yield pd.Series(rows, dtype=object)
+            texts = batch.fillna("")
+            # A batch may hold any amount of text; its pieces leave in slices.
+            for first, last in slices(texts.str.len().to_numpy()):
+                rows = []
+                for value in texts.iloc[first:last]:
+                    ids = encoder.encode(value) + end
+                    pieces, start = [], 0
+                    for length in binary_lengths(len(ids) // 4, longest):
+                        own = ids[4 * start:4 * (start + length)]
+                        pieces.append({"start": start, "length": length,
+                                       "ids_crc32": zlib.crc32(own),
+                                       "ids": own if with_ids else None,
+                                       "doc_tokens": len(ids) // 4})
+                        start += length
+                    rows.append(pieces)
+                yield pd.Series(rows, dtype=object)
 
     added = ["start", "length", "ids_crc32", "ids", "doc_tokens", "sequence_id", "offset", "bucket"]
     others = [c for c in docs.columns if c.lower() not in added and c != text]
