@@ -2,151 +2,106 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
-
-
-def _same(a: Column, b: Column) -> Column:
-    """NULL-safe equality; Spark also treats NaN as equal to NaN."""
-    return a.eqNullSafe(b)
+from starforge.operators.keys import LOCAL, PART, in_ranges
 
 
-# A key whose change history is longer than this is versioned with the range-partitioned path.
-DEFAULT_MAX_ROWS_PER_KEY = 2_000_000
+def _equal(left: list[Column], right: list[Column]) -> Column:
+    """NULL-safe equality of two lists of values; Spark also treats NaN as equal to NaN."""
+    return reduce(Column.__and__, [a.eqNullSafe(b) for a, b in zip(left, right)], F.lit(True))
 
 
 def scd2_versions(changes: DataFrame, keys: list[str], sequence: list[str],
                   tracked: list[str], carry: list[str] | None = None,
-                  max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
+                  before: str | None = None) -> DataFrame:
     """Turn a change log into versions.
 
     ``changes`` holds one row per change, ordered within each key by the ``sequence`` columns
-    (ascending; ties must already be resolved).  A row whose ``tracked`` values equal those of
+    (ascending; ties must already be resolved, and the first is never NULL).  A row whose ``tracked`` values equal those of
     the row before it (NULL equals NULL, NaN equals NaN) opens no version.  Each version keeps
     its first row's ``tracked``, ``carry`` and sequence columns; ``valid_from`` is its first
     sequence value, ``valid_to`` the next version's ``valid_from`` (NULL for the last) and
-    ``is_current`` marks the last version.
-
-    When every key's history fits ``max_rows_per_key`` rows the windows are partitioned by key
-    (one shuffle).  Otherwise a key's history is split over range partitions and the rows at
-    partition edges are stitched back together (see :func:`_versions_by_range`).
-    """
-    carry = [c for c in (carry or []) if c not in sequence and c not in tracked]
-    if max_rows_per_key > 0:
-        largest = (changes.groupBy(*keys).count()
-                   .agg(F.coalesce(F.max("count"), F.lit(0))).first()[0])
-        if largest <= max_rows_per_key:
-            return _versions_by_key(changes, keys, sequence, tracked, carry)
-    return _versions_by_range(changes, keys, sequence, tracked, carry)
-
-
-def _unchanged(tracked: list[str], prefix: str) -> Column:
-    same = F.lit(True)
-    for c in tracked:
-        same = same & _same(F.col(c), F.col(f"{prefix}{c}"))
-    return same
-
-
-def _versions_by_key(changes: DataFrame, keys: list[str], sequence: list[str],
-                     tracked: list[str], carry: list[str]) -> DataFrame:
-    order = [F.col(c).asc() for c in sequence]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    unchanged = F.lit(True)
-    for c in tracked:
-        unchanged = unchanged & _same(F.col(c), F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    opened = (changes.withColumn("__opens", first | ~unchanged)
-                     .filter(F.col("__opens"))
-                     .select(*keys, *tracked, *carry, *sequence))
-    last_of_key = F.lead(F.lit(1)).over(w).isNull()
-    return (opened.withColumn("valid_from", F.col(sequence[0]))
-                  .withColumn("valid_to", F.lead(sequence[0]).over(w))
-                  .withColumn("is_current", last_of_key))
-
-
-def _versions_by_range(changes: DataFrame, keys: list[str], sequence: list[str],
-                       tracked: list[str], carry: list[str]) -> DataFrame:
-    """Type 2 versions for histories too long for one task.
+    ``is_current`` marks the last version.  ``before`` names a column for the tracked values of the
+    version before, as a struct; it is NULL for a key's first version.
 
     Rows are range-partitioned on (keys, sequence), so a hot key's history is spread over
-    several partitions, sorted and materialized.  Windows then run per (partition, key).  Only
-    the first group of each partition can have a predecessor elsewhere (the last row of the
-    previous non-empty partition) and only the last group can have a successor elsewhere (the
-    first version of the same key in a later partition); both fix-ups use tables with one row
-    per partition, so they are broadcast with a size bound of the partition count.
+    several partitions, and windows run per (partition, key).  Only the first group of each
+    partition can have a predecessor elsewhere (the last row of the previous non-empty
+    partition) and only the last group can have a successor elsewhere (the first version of the
+    same key in a later partition); both fix-ups use tables with one row per partition, so they
+    are broadcast with a size bound of the partition count.
     """
-    spark = changes.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = keys + sequence
-    ranged = (changes.select(*keys, *tracked, *carry, *sequence)
-                     .repartitionByRange(parts, *order)
-                     .sortWithinPartitions(*order)
-                     .withColumn("__p", F.spark_partition_id())
-                     .withColumn("__i", F.monotonically_increasing_id()
-                                 - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-                     .checkpoint(eager=True))
+    carry = [c for c in (carry or []) if c not in sequence and c not in tracked]
+    ranged = in_ranges(changes.select(*keys, *tracked, *carry, *sequence), keys + sequence)
+    own_keys = [F.col(k) for k in keys]
+    values = F.struct(*tracked)
 
     # One row per non-empty partition: its first key and its last row.
-    edges = ranged.groupBy("__p").agg(
-        F.min_by(F.struct(*keys), "__i").alias("__first"),
-        F.max_by(F.struct(*keys, *tracked), "__i").alias("__last"))
-    by_part = Window.orderBy("__p")
-    prev = (edges.withColumn("__prev", F.lag("__last").over(by_part))
-                 .filter(F.col("__prev").isNotNull())
-                 .select(F.col("__p").alias("__pp"),
-                         *[F.col(f"__prev.{k}").alias(f"__pk_{k}") for k in keys],
-                         *[F.col(f"__prev.{c}").alias(f"__pv_{c}") for c in tracked],
-                         F.lit(1).alias("__pm")))
-    w = Window.partitionBy("__p", *keys).orderBy("__i")
-    lagged = ranged.withColumn("__first_row", F.row_number().over(w) == 1)
-    for c in tracked:
-        lagged = lagged.withColumn(f"__lag_{c}", F.lag(c).over(w))
-    match_prev = F.col("__p") == F.col("__pp")
-    for k in keys:
-        match_prev = match_prev & _same(F.col(k), F.col(f"__pk_{k}"))
-    lagged = lagged.join(F.broadcast(prev), match_prev, "left")
-    opens = F.when(F.col("__first_row"),
-                   F.col("__pm").isNull() | ~_unchanged(tracked, "__pv_")) \
-             .otherwise(~_unchanged(tracked, "__lag_"))
-    opened = (lagged.filter(opens)
-                    .select("__p", "__i", *keys, *tracked, *carry, *sequence))
+    edges = ranged.groupBy(PART).agg(
+        F.min_by(F.struct(*keys), LOCAL).alias("__first"),
+        F.max_by(F.struct(F.struct(*keys).alias("key"), values.alias("values")), LOCAL)
+        .alias("__last"))
+    earlier = (edges.select(PART, F.lag("__last").over(Window.orderBy(PART)).alias("__edge"))
+               .filter("__edge IS NOT NULL"))
+    rows = Window.partitionBy(PART, *keys).orderBy(LOCAL)
+    edge = F.when(_equal(own_keys, [F.col(f"__edge.key.{k}") for k in keys]), F.col("__edge.values"))
+    opened = (ranged.withColumns({"__here": F.lag(values).over(rows)})
+              .join(F.broadcast(earlier), PART, "left")
+              .withColumn("__before", F.coalesce("__here", edge))
+              .filter(F.col("__before").isNull() | ~_equal(
+                  [F.col(c) for c in tracked], [F.col(f"__before.{c}") for c in tracked]))
+              .drop("__here", "__edge"))
 
     # The first version of each partition's first key, and for each partition's last key the
     # nearest later partition whose first group opens a version.
-    firsts = edges.select("__p", *[F.col(f"__first.{k}").alias(f"__fk_{k}") for k in keys])
-    match_first = F.col("__p") == F.col("__fp")
-    for k in keys:
-        match_first = match_first & _same(F.col(k), F.col(f"__fk_{k}"))
-    starts = (opened.join(F.broadcast(firsts.withColumnRenamed("__p", "__fp")), match_first)
-                    .groupBy("__p").agg(F.min_by(sequence[0], "__i").alias("__start")))
-    offers = (edges.join(starts, "__p", "left")
-                   .select("__p", *[F.col(f"__first.{k}").alias(k) for k in keys],
-                           F.lit(0).alias("__kind"), "__start"))
-    requests = edges.select("__p", *[F.col(f"__last.{k}").alias(k) for k in keys],
-                            F.lit(1).alias("__kind"),
+    starts = (opened.join(F.broadcast(edges.select(PART, "__first")), PART)
+              .filter(_equal(own_keys, [F.col(f"__first.{k}") for k in keys]))
+              .groupBy(PART).agg(F.min_by(sequence[0], LOCAL).alias("__start")))
+    offers = edges.join(starts, PART, "left").select(
+        PART, F.col("__first").alias("__key"), F.lit(0).alias("__kind"), "__start")
+    requests = edges.select(PART, F.col("__last.key").alias("__key"), F.lit(1).alias("__kind"),
                             F.lit(None).cast(offers.schema["__start"].dataType).alias("__start"))
-    later = Window.partitionBy(*keys).orderBy("__p", "__kind") \
-                  .rowsBetween(1, Window.unboundedFollowing)
-    nexts = (offers.unionByName(requests)
-                   .withColumn("__next", F.first("__start", ignorenulls=True).over(later))
-                   .filter((F.col("__kind") == 1) & F.col("__next").isNotNull())
-                   .select(F.col("__p").alias("__np"),
-                           *[F.col(k).alias(f"__nk_{k}") for k in keys], "__next"))
-    vw = Window.partitionBy("__p", *keys).orderBy("__i")
-    versions = (opened.withColumn("__lead", F.lead(sequence[0]).over(vw))
-                      .withColumn("__has_lead", F.lead(F.lit(1)).over(vw).isNotNull()))
-    match_next = (F.col("__p") == F.col("__np")) & ~F.col("__has_lead")
-    for k in keys:
-        match_next = match_next & _same(F.col(k), F.col(f"__nk_{k}"))
-    versions = versions.join(F.broadcast(nexts), match_next, "left")
+    later = (Window.partitionBy("__key").orderBy(PART, "__kind")
+             .rowsBetween(1, Window.unboundedFollowing))
+    following = (offers.unionByName(requests)
+                 .withColumn("__next", F.first("__start", ignorenulls=True).over(later))
+                 .filter("__kind = 1 AND __next IS NOT NULL").select(PART, "__key", "__next"))
+    upcoming = F.when(_equal(own_keys, [F.col(f"__key.{k}") for k in keys]), F.col("__next"))
+    versions = (opened.withColumn("__lead", F.lead(sequence[0]).over(rows))
+                .join(F.broadcast(following), PART, "left")
+                .withColumn("valid_to", F.coalesce("__lead", upcoming)))
     return versions.select(
-        *keys, *tracked, *carry, *sequence,
-        F.col(sequence[0]).alias("valid_from"),
-        F.coalesce("__lead", "__next").alias("valid_to"),
-        (~F.col("__has_lead") & F.col("__next").isNull()).alias("is_current"))
+        *keys, *tracked, *carry, *sequence, F.col(sequence[0]).alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        *([F.col("__before").alias(before)] if before else []))
+
+
+def change_log(versions: DataFrame, keys: list[str], before: str, attributes: list[str],
+               numbers: list[str]) -> DataFrame:
+    """One row per attribute in which a version differs from the one before it.
+
+    ``versions`` come from :func:`scd2_versions` with ``before``.  Text is returned in ``old_value``
+    and ``new_value``; attributes listed in ``numbers`` in ``old_number`` and ``new_number``.  First
+    versions give no row.  Other columns of ``versions`` are kept.
+    """
+    def side(name: str, value: Column, numeric: bool) -> Column:
+        own = numeric == (name in numbers)
+        return (value if own else F.lit(None)).cast("double" if numeric else "string")
+
+    changes = F.array(*[F.when(~F.col(a).eqNullSafe(F.col(f"{before}.{a}")), F.struct(
+        F.lit(a).alias("attribute"),
+        side(a, F.col(f"{before}.{a}"), False).alias("old_value"),
+        side(a, F.col(a), False).alias("new_value"),
+        side(a, F.col(f"{before}.{a}"), True).alias("old_number"),
+        side(a, F.col(a), True).alias("new_number"))) for a in attributes])
+    kept = [c for c in versions.columns if c not in attributes and c != before]
+    return (versions.filter(F.col(before).isNotNull())
+            .select(*kept, F.explode(F.array_compact(changes)).alias("__change"))
+            .select(*kept, "__change.*"))
 
 
 def valid_at(versions: DataFrame, at: Column) -> DataFrame:

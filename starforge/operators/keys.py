@@ -1,18 +1,32 @@
-"""Dense surrogate keys in business-key order, numbered in parallel.
+"""Numbering rows in order without a global window, and dense surrogate keys built on it.
 
-A global ``row_number()`` runs in one task.  Instead the rows are range-partitioned on the
-business key, sorted within each range and materialized (so the ranges cannot be re-sampled
-differently on a retry); each range numbers its rows locally and adds the row count of all lower
-ranges.  Only one count per range reaches the driver.
+A global ``row_number()`` runs in one task.  Instead the rows are range-partitioned in the wanted
+order, sorted within each range and materialized (so the ranges cannot be re-sampled differently on
+a retry); each range numbers its rows locally and adds the row count of all lower ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
+PART, LOCAL = "__part", "__local"
+
+
+def in_ranges(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` stored in ranges of ``order_by``: PART numbers the range, LOCAL the row in it from 0."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(parts, *order_by)
+              .sortWithinPartitions(*order_by)
+              .withColumn(PART, F.spark_partition_id())
+              .withColumn(LOCAL, F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+              .checkpoint(eager=True))
+
 
 def assign_surrogate_keys(df: DataFrame, order_by: list[str], key_col: str,
                           start: int = 0, partitions: int | None = None) -> DataFrame:
@@ -20,22 +34,11 @@ def assign_surrogate_keys(df: DataFrame, order_by: list[str], key_col: str,
 
     ``order_by`` should identify rows uniquely (a business key) so keys are reproducible.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order_by)
-                .sortWithinPartitions(*order_by)
-                .withColumn("__part", F.spark_partition_id())
-                .withColumn("__local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    ranged = ranged.checkpoint(eager=True)
-    sizes = dict(ranged.groupBy("__part").count().collect())
-    offsets, running = [], 0
-    for part in range(parts):
-        offsets.append(running)
-        running += sizes.get(part, 0)
-    offset_of_part: Column = F.element_at(
-        F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("__part") + 1)
-    return (ranged.withColumn(key_col, F.lit(start).cast("bigint") + offset_of_part
-                              + F.col("__local") + F.lit(1))
-                  .drop("__part", "__local"))
+    ranged = in_ranges(df, order_by, partitions)
+    # One row for each range, at most as many as there are shuffle partitions.
+    lower = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("__rows"))
+               .select(PART, F.coalesce(F.sum("__rows").over(lower), F.lit(0)).alias("__before")))
+    return (ranged.join(F.broadcast(offsets), PART)
+                  .withColumn(key_col, F.col("__before") + F.col(LOCAL) + F.lit(start + 1))
+                  .select(*df.columns, key_col))

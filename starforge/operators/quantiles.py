@@ -1,17 +1,10 @@
 """Exact and approximate discrete quantiles, and the value bands built on them.
 
 A discrete quantile ``q_p`` of n sorted values is the value at 1-based position ``ceil(p * n)``;
-NULL and NaN are ignored.  Exact quantiles normally gather every value in one place.  Here the
-work stays distributed and only a proven-small result reaches the driver:
-
-1. count the n valid values and fix each target rank exactly (rational arithmetic);
-2. while a target's candidate range holds more than about ``collect_limit / 2`` distinct values,
-   narrow it with a ``percentile_approx`` sketch computed inside the range (rank error at most
-   1/accuracy of the range) and count the rows that fall below the new range -- each pass
-   shrinks the range by about ``accuracy / 6``; ties collapse, so a value held by a third of
-   all rows costs nothing extra;
-3. aggregate the remaining candidate ranges to (value, count) pairs -- a bounded number of rows
-   per target -- and walk their cumulative counts to the target rank.
+NULL and NaN are ignored.  Exact quantiles normally gather every value in one place.  Here equal
+values are first counted together, so a value held by a third of all rows is one row.  The counted
+values are then laid out in ranges.  The totals of the ranges, one number each, tell which range
+holds a wanted position, and a running count within that range finds the value.
 
 Bands then compare each row with the cut literals: a projection, no join and no shuffle.
 """
@@ -21,10 +14,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_COLLECT_LIMIT = 100_000
+from starforge.operators.keys import PART, in_ranges
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -38,109 +32,28 @@ def _valid_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _in_range(lo, hi) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return cond
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    collect_limit: int = DEFAULT_COLLECT_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> dict[float, float]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> dict[float, float]:
     """Exact discrete quantiles ``{p: value}`` of a numeric column; ``{}`` when no valid value."""
-    values = _valid_values(df, column)
-    margin = 3.0 / accuracy
-    # The first pass also sketches around each target, so a large input saves one scan.
-    first = values.agg(F.count(F.lit(1)).alias("n"),
-                       F.approx_count_distinct("v").alias("d"),
-                       *[F.percentile_approx("v", [max(p - 2 * margin, 0.0),
-                                                   min(p + 2 * margin, 1.0)], accuracy)
-                         .alias(f"s{i}") for i, p in enumerate(probs)]).first()
-    n = first["n"]
-    if n == 0:
+    counted = _valid_values(df, column).groupBy("v").agg(F.count(F.lit(1)).alias("rows"))
+    ranged = in_ranges(counted, ["v"])
+    totals = sorted(map(tuple, ranged.groupBy(PART).agg(F.sum("rows")).collect()))
+    n = sum(rows for _, rows in totals)
+    if not n:
         return {}
-    # per target: [rank, lo, hi, rows below lo, rows inside [lo, hi], distinct values inside]
-    state = {p: [quantile_rank(p, n), None, None, 0, n, first["d"]] for p in probs}
-    presketched = {p: (first[f"s{i}"], 2 * margin) for i, p in enumerate(probs)}
-
-    def still_wide() -> list[float]:
-        return [p for p, s in state.items()
-                if s[5] > collect_limit // 2 and not (s[1] is not None and s[1] == s[2])]
-
-    for _ in range(64):
-        wide = still_wide()
-        if not wide:
-            break
-        proposals = {}
-        if presketched:
-            for p in wide:
-                (new_lo, new_hi), width = presketched[p]
-                proposals[p] = (None if p - width <= 0 else new_lo,
-                                None if p + width >= 1 else new_hi)
-            presketched = {}
-        else:
-            sketches = []
-            for i, p in enumerate(wide):
-                rank, lo, hi, below, inside, _ = state[p]
-                rel = (rank - below) / inside
-                probes = [max(rel - margin, 0.0), min(rel + margin, 1.0)]
-                sketches.append(F.percentile_approx(
-                    F.when(_in_range(lo, hi), F.col("v")), probes, accuracy).alias(f"s{i}"))
-            row = values.agg(*sketches).first()
-            for i, p in enumerate(wide):
-                rank, lo, hi, below, inside, _ = state[p]
-                new_lo, new_hi = row[f"s{i}"]
-                rel = (rank - below) / inside
-                proposals[p] = (lo if rel - margin <= 0 else new_lo,
-                                hi if rel + margin >= 1 else new_hi)
-        counts = []
-        for i, p in enumerate(wide):
-            _, lo, hi, _, _, _ = state[p]
-            new_lo, new_hi = proposals[p]
-            old = _in_range(lo, hi)
-            below_new = old & (F.col("v") < F.lit(new_lo)) if new_lo is not None else F.lit(False)
-            inside_new = old & _in_range(new_lo, new_hi)
-            counts += [F.count_if(below_new).alias(f"b{i}"),
-                       F.count_if(inside_new).alias(f"i{i}"),
-                       F.approx_count_distinct(F.when(inside_new, F.col("v"))).alias(f"d{i}")]
-        row = values.agg(*counts).first()
-        refine = False
-        for i, p in enumerate(wide):
-            rank, lo, hi, below, inside, distinct = state[p]
-            new_below, new_inside = below + row[f"b{i}"], row[f"i{i}"]
-            if new_below < rank <= new_below + new_inside and \
-                    (new_inside < inside or row[f"d{i}"] < distinct):
-                state[p] = [rank, proposals[p][0], proposals[p][1], new_below, new_inside,
-                            row[f"d{i}"]]
-            else:
-                refine = True
-        if refine:
-            # A sketch missed its bound or made no progress: retry with a finer sketch.
-            accuracy *= 4
-            margin = 3.0 / accuracy
-
-    if still_wide():
-        # Never fall back to collecting an unbounded range.
-        raise RuntimeError(f"could not narrow the quantile ranges of {column!r}")
-    in_any = F.lit(False)
-    for _, lo, hi, _, _, _ in state.values():
-        in_any = in_any | _in_range(lo, hi)
-    pairs = (values.where(in_any).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-             .orderBy("v").collect())
-    result = {}
-    for p, (rank, lo, hi, below, _, _) in state.items():
-        seen = below
-        for value, cnt in pairs:
-            if (lo is not None and value < lo) or (hi is not None and value > hi):
-                continue
-            seen += cnt
-            if seen >= rank:
-                result[p] = float(value)
+    found = []
+    for p in probs:
+        left = quantile_rank(p, n)
+        for part, rows in totals:
+            if left <= rows:
                 break
-    return result
+            left -= rows
+        found.append((part, left))
+    reached = F.sum("rows").over(Window.partitionBy(PART).orderBy("v"))
+    row = (ranged.filter(F.col(PART).isin([part for part, _ in found]))
+           .withColumn("reached", reached)
+           .agg(*[F.min(F.when((F.col(PART) == part) & (F.col("reached") >= left), F.col("v")))
+                  .alias(f"q{i}") for i, (part, left) in enumerate(found)]).first())
+    return dict(zip(probs, map(float, row)))
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],

@@ -8,7 +8,7 @@ and ``landed_at`` that file's arrival time.  Datasets use the lower-case names o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEED_OF_DATASET = {
     "orders": "order_feed",
@@ -37,11 +37,16 @@ FEED_TYPES = {
 }
 
 
-def complete_feed(df: DataFrame, dataset: str) -> DataFrame:
-    """Add the feed's columns that ``df`` lacks as typed NULLs; older files have fewer columns."""
-    present = {c.lower() for c in df.columns}
-    return df.withColumns({c: F.lit(None).cast(FEED_TYPES.get(c, "string"))
-                           for c in FEED_COLUMNS[dataset] if c not in present})
+def declared_schema(dataset: str, stored: T.StructType | None) -> T.StructType:
+    """Columns to read a dataset's files with: the ``stored`` ones and any other the feed has.
+
+    Files from before a column existed then give NULL for it, even while no file has it yet.
+    """
+    fields = list(stored.fields) if stored else []
+    present = {f.name.lower() for f in fields}
+    return T.StructType(fields + [
+        T.StructField(c, T.DataType.fromDDL(FEED_TYPES.get(c, "string")))
+        for c in FEED_COLUMNS[dataset] if c not in present])
 
 
 def feed_path(feed_dir: str, dataset: str) -> str:

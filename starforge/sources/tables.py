@@ -10,9 +10,13 @@ next reader and retried into the same folder.  One writer per table at a time is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starforge.operators.dedupe import greatest_first, latest_per_key
 from starforge.session import checkpoint_root
 from starforge.sources import fs
 
@@ -77,7 +81,8 @@ class Warehouse:
         """Create the layer schema if absent and point ``layer.name`` at the current snapshot."""
         path = self.current_path(layer, name)
         if path is not None:
-            register_location(self.spark, layer, name, path, self._appended(path))
+            register_location(self.spark, layer, name, path, self.read(layer, name).schema,
+                              _partition_columns(self.spark, path))
 
     # ---- writes ----------------------------------------------------------------------------
     def _write_snapshot(self, df: DataFrame, layer: str, name: str,
@@ -124,19 +129,29 @@ class Warehouse:
         self.register(layer, name)
         return path
 
-    def append_new(self, df: DataFrame, layer: str, name: str, keys: list[str]) -> str | None:
+    def append_new(self, df: DataFrame, layer: str, name: str, keys: list[str],
+                   track: list[str] | None = None, loaded: str | None = None) -> str | None:
         """Insert-only load: append the rows whose key the table lacks; never update.
 
-        ``df`` must hold one row per key; rows with a NULL key are skipped.  The new rows are
-        materialized (checkpoint) before the append because they are computed from the very
-        folder being appended to.  Rerunning with the same input appends nothing.
+        With ``track``, a row is also appended when one of these columns differs from the key's last
+        stored row (NULL equals NULL, NaN equals NaN); ``loaded`` names the column whose greatest
+        value marks that row, such as the time of the load.  ``df`` must hold one row per key; rows
+        with a NULL key are skipped.  The new rows are materialized (checkpoint) before the append
+        because they are computed from the very folder being appended to.  Rerunning with the same
+        input appends nothing.
         """
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(k).isNotNull()
-        rows = df.filter(not_null)
+        rows = df.dropna(subset=keys)
         if self.exists(layer, name):
-            rows = rows.join(self.read(layer, name).select(*keys), keys, "left_anti")
+            stored = self.read(layer, name)
+            if track:
+                last = (latest_per_key(stored, keys, greatest_first([loaded]))
+                        .select(*keys, F.struct(*track).alias("__last")))
+                same = [F.col(c).eqNullSafe(F.col(f"__last.{c}")) for c in track]
+                rows = (rows.join(last, keys, "left")
+                        .filter(F.col("__last").isNull() | ~reduce(Column.__and__, same))
+                        .select(*df.columns))
+            else:
+                rows = rows.join(stored.select(*keys), keys, "left_anti")
         checkpoint_root(self.spark)
         rows = rows.checkpoint(eager=True)
         if self.exists(layer, name) and rows.isEmpty():
@@ -153,22 +168,46 @@ class Warehouse:
         return self._write_snapshot(upsert_rows(target, df, keys), layer, name)
 
 
-def register_location(spark: SparkSession, layer: str, name: str, path: str,
-                      merge_schema: bool = True) -> None:
-    """Create schema ``layer`` if absent and (re)point table ``layer.name`` at a Parquet folder.
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns that a snapshot's folders are named after (``year=2021/month=3``), outermost first."""
+    columns = []
+    while folders := [c for c in fs.child_names(spark, path) if "=" in c and c[0] not in "._"]:
+        columns.append(folders[0].split("=")[0])
+        path = f"{path}/{folders[0]}"
+    return columns
+
+
+def register_location(spark: SparkSession, layer: str, name: str, path: str, schema: T.StructType,
+                      partitioned_by: list[str] | None = None) -> None:
+    """Point table ``layer.name`` at a Parquet folder, creating it and schema ``layer`` if absent.
 
-    The table is external: dropping the old definition never touches its files.  With
-    ``merge_schema`` readers merge the schemas of all files (needed after appends that added
-    columns).
+    The catalog holds the columns, so no reader has to open files to learn them, and a file that
+    lacks a column gives NULL.  An existing table is moved to the new folder in one step, after any
+    new columns have been added to it: a reader finds it at every moment, with its old or its new
+    rows.  Only a table that loses or retypes a column, or has partition folders, is defined anew.
+    The table is external: dropping the old definition never touches its files.
     """
+    partitioned_by = partitioned_by or []
+    table = f"{layer}.{name}"
+    columns = {f.name.lower(): f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields}
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    merge = "true" if merge_schema else "false"
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet OPTIONS (mergeSchema '{merge}') "
+    if spark.catalog.tableExists(table):
+        stored = {f.name.lower(): f"`{f.name}` {f.dataType.simpleString()}"
+                  for f in spark.table(table).schema.fields}
+        if not partitioned_by and stored.items() <= columns.items() and not any(
+                c.isPartition for c in spark.catalog.listColumns(table)):
+            added = [text for column, text in columns.items() if column not in stored]
+            if added:
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {table} ({', '.join(columns.values())}) USING parquet {parts} "
               f"LOCATION '{path}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{name}")):
+    if partitioned_by:
         # Partition folders (for example one per ingestion batch) must be listed in the catalog.
-        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ Schema handling:
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -209,17 +210,20 @@ def bronze_schema(stored: T.StructType) -> T.StructType:
         T.StructField(BATCH_COLUMN, T.IntegerType(), True)])
 
 
-def read_bronze(spark: SparkSession, target: str, schema_path: str | None = None) -> DataFrame:
+def read_bronze(spark: SparkSession, target: str, schema_path: str | None = None,
+                declared: Callable[[T.StructType], T.StructType] = lambda stored: stored
+                ) -> DataFrame:
     """The bronze table: every ingested row, with the batch it arrived in.
 
-    With the stored schema (``schema_path``) the files are read under it directly; otherwise
-    the schemas of all files are merged, which reads every file footer.
+    With the stored schema (``schema_path``) the files are read under it directly, after
+    ``declared`` has completed it; otherwise the schemas of all files are merged, which reads every
+    file footer.
     """
     if not fs.exists(spark, target):
         raise FileNotFoundError(target)
     stored = load_schema(spark, schema_path) if schema_path else None
     if stored is not None:
-        return spark.read.schema(bronze_schema(stored)).parquet(target)
+        return spark.read.schema(bronze_schema(declared(stored))).parquet(target)
     return spark.read.option("mergeSchema", "true").parquet(target)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.expressions import (discounted_price, email_domain, full_name,
                                              lower_case, title_case, unit_price)
 from starforge.operators.dedupe import latest_arrival
-from starforge.operators.history import as_of_join, scd2_versions, valid_at
+from starforge.operators.history import as_of_join, change_log, scd2_versions, valid_at
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.merge import scd1_merge
 from starforge.operators.quality import (expect_all_or_drop, rejected_rows, rule_failure_counts,
@@ -53,14 +53,14 @@ def test_quantile_rank_is_exact_decimal():
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_exact_quantiles_narrowing_path_matches_sort(spark, seed):
+def test_exact_quantiles_match_sort(spark, seed):
     rng = random.Random(seed)
     # Many ties plus a hot value holding a third of the rows; NaN and NULL are ignored.
     values = [float(rng.randint(0, 5000)) for _ in range(6000)] + [77.0] * 3000
     values += [float("nan")] * 50 + [None] * 50
     df = values_df(spark, values).repartition(7)
     probs = [0.01, 0.33, 0.5, 0.66, 0.75, 0.999]
-    got = exact_quantiles(df, "x", probs, collect_limit=200, accuracy=100)
+    got = exact_quantiles(df, "x", probs)
     clean = sorted(v for v in values if v is not None and v == v)
     for p in probs:
         assert got[p] == clean[quantile_rank(p, len(clean)) - 1], p
@@ -218,26 +218,48 @@ def test_as_of_join_matches_brute_force(spark):
     assert valid_at(vdf, F.lit(base + dt.timedelta(days=5000))).count() == 5
 
 
+def plain_versions(rows):
+    """Versions of (key, v, x, seq, c) rows and the values before each, by walking every history."""
+    out = []
+    for key in {r[0] for r in rows}:
+        opened = []
+        for row in sorted((r for r in rows if r[0] == key), key=lambda r: r[3]):
+            values = (row[1], str(row[2]))
+            if not opened or opened[-1][0] != values:
+                opened.append((values, row, opened[-1][0] if opened else None))
+        for i, (values, row, before) in enumerate(opened):
+            end = opened[i + 1][1][3] if i + 1 < len(opened) else None
+            out.append((key, row[3], *values, row[4], row[3], end, end is None, before))
+    return sorted(out, key=repr)
+
+
 @pytest.mark.parametrize("seed", [7, 8])
-def test_scd2_range_path_matches_key_path(spark, seed):
+def test_scd2_versions_match_walking_each_history(spark, seed):
     rng = random.Random(seed)
     rows = []
     # One hot key holds most of the changes, so its history spans many range partitions.
     for i in range(3000):
         key = "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 40)}"
-        rows.append((key, rng.choice(["a", "b", None]), rng.choice([1.0, float("nan"), None]),
+        calm = key == "hot" and 500 < i < 2000   # a version longer than a whole partition
+        rows.append((key, "a" if calm else rng.choice(["a", "b", None]),
+                     1.0 if calm else rng.choice([1.0, float("nan"), None]),
                      i, rng.randint(0, 10**6)))
     df = spark.createDataFrame(rows, "k string, v string, x double, seq int, c int")
-
-    def collect(out):
-        return sorted((r.k, r.seq, r.v, str(r.x), r.c, r.valid_from, r.valid_to, r.is_current)
-                      for r in out.collect())
-
-    by_key = scd2_versions(df, ["k"], ["seq"], ["v", "x"], carry=["c"])
-    by_range = scd2_versions(df, ["k"], ["seq"], ["v", "x"], carry=["c"], max_rows_per_key=0)
-    assert collect(by_range) == collect(by_key)
-    assert sum(1 for r in by_key.collect() if r.is_current) == \
-        len({r[0] for r in rows})
+    got = scd2_versions(df, ["k"], ["seq"], ["v", "x"], carry=["c"], before="old").collect()
+    assert sorted(((r.k, r.seq, r.v, str(r.x), r.c, r.valid_from, r.valid_to, r.is_current,
+                    r.old and (r.old.v, str(r.old.x))) for r in got), key=repr) == plain_versions(rows)
+
+
+def test_change_log_has_a_row_per_changed_attribute(spark):
+    nan = float("nan")
+    rows = [(1, "a", 1.0, 1), (1, "a", nan, 2), (1, "a", nan, 3), (1, None, 2.0, 4), (2, None, None, 1),
+            (2, "", None, 2)]
+    df = spark.createDataFrame(rows, "k int, v string, x double, seq int")
+    versions = scd2_versions(df, ["k"], ["seq"], ["v", "x"], before="old")
+    got = {(r.k, r.seq, r.attribute): (r.old_value, r.new_value, str(r.old_number), str(r.new_number))
+           for r in change_log(versions, ["k"], "old", ["v", "x"], ["x"]).collect()}
+    assert got == {(1, 2, "x"): (None, None, "1.0", "nan"), (1, 4, "v"): ("a", None, "None", "None"),
+                   (1, 4, "x"): (None, None, "nan", "2.0"), (2, 2, "v"): (None, "", "None", "None")}
 
 
 def test_fact_keeps_unknown_customer_and_uses_current_product(spark):
