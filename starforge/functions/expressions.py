@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 DISCOUNT_FACTOR = 0.90
 
 
+# Greek letters with an iota below them and their capitals; upper() would write that iota apart.
+IOTA_LETTERS = "".join(map(chr, [*range(0x1F80, 0x1F88), *range(0x1F90, 0x1F98),
+                                 *range(0x1FA0, 0x1FA8), 0x1FB3, 0x1FC3, 0x1FF3]))
+IOTA_CAPITALS = "".join(map(chr, [*range(0x1F88, 0x1F90), *range(0x1F98, 0x1FA0),
+                                  *range(0x1FA8, 0x1FB0), 0x1FBC, 0x1FCC, 0x1FFC]))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,7 +30,7 @@ def title_case(c: str | Column) -> Column:
     without a single upper-case letter stays as it is: ``ßen`` -> ``ßen``.
     """
     def title(word: Column) -> Column:
-        first = F.substring(word, 1, 1)
+        first = F.translate(F.substring(word, 1, 1), IOTA_LETTERS, IOTA_CAPITALS)
         upper = F.upper(first)
         return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first),
                         lower_case(F.substring(word, 2, 1 << 30)))

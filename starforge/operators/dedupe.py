@@ -7,6 +7,8 @@ key holding a large share of the rows sends one row per task across the network.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
               .drop("__pick"))
 
 
+def stamp_arrival(df: DataFrame, column: str, now: dt.datetime | None = None) -> DataFrame:
+    """Add the time of the load, which orders rows that carry no upstream change time."""
+    at = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return df.withColumn(column, at)
+
+
 def latest_arrival(df: DataFrame, keys: list[str], tie_breakers: list[str] | None = None,
                    arrival: tuple[str, ...] = ("landed_at", "landing_file")) -> DataFrame:
     """One row per key: greatest arrival time, then landing file, then ``tie_breakers``."""

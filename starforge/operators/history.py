@@ -80,7 +80,7 @@ def scd2_versions(changes: DataFrame, keys: list[str], sequence: list[str],
         *([F.col("__before").alias(before)] if before else []))
 
 
-def change_log(versions: DataFrame, keys: list[str], before: str, attributes: list[str],
+def change_log(versions: DataFrame, before: str, attributes: list[str],
                numbers: list[str]) -> DataFrame:
     """One row per attribute in which a version differs from the one before it.
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.session import checkpoint_root
 from starforge.sources.tables import max_value
 
 
@@ -19,41 +21,49 @@ def _instant(now: dt.datetime | Column | None) -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def split_new_existing(source: DataFrame, target: DataFrame, keys: list[str]
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Source rows whose key the target lacks, and those it already holds."""
-    target_keys = target.select(*keys).distinct()
-    return (source.join(target_keys, keys, "left_anti"),
-            source.join(target_keys, keys, "left_semi"))
-
-
 def scd1_merge(source: DataFrame, target: DataFrame | None, keys: list[str], surrogate: str,
                now: dt.datetime | Column | None = None,
-               created: str = "create_date", updated: str = "update_date") -> DataFrame:
+               created: str = "create_date", updated: str = "update_date",
+               merges: tuple[str, str] | None = None) -> DataFrame:
     """The Type 1 dimension after merging ``source`` (one row per key) into ``target``.
 
     Known keys keep their surrogate key and ``created`` time, take the new attributes and get
     ``updated`` = now (even when nothing changed).  New keys get keys above the current maximum,
     in business-key order, with both timestamps = now.  Target rows absent from the source stay.
+
+    ``merges`` names two columns that count, for each row, the merges since its insertion that
+    changed an attribute (NULL equals NULL, NaN equals NaN) and those that only moved ``updated``.
     """
     ts = _instant(now)
-    attrs = source.columns
+    counts = list(merges or [])
     if target is None:
         return (assign_surrogate_keys(source, keys, surrogate, start=0)
-                .withColumn(created, ts).withColumn(updated, ts))
-    stored = target.select(*keys, surrogate, created)
-    matched = (source.join(stored, keys, "inner")
-                     .select(*attrs, surrogate, created)
-                     .withColumn(updated, ts))
-    fresh, _ = split_new_existing(source, target, keys)
-    start = max_value(target, surrogate, 0)
-    inserted = (assign_surrogate_keys(fresh, keys, surrogate, start=start)
-                .withColumn(created, ts).withColumn(updated, ts))
-    untouched = target.join(source.select(*keys), keys, "left_anti")
-    out_cols = attrs + [surrogate, created, updated]
-    return (matched.select(*out_cols)
-            .unionByName(inserted.select(*out_cols))
-            .unionByName(untouched, allowMissingColumns=True))
+                .withColumn(created, ts).withColumn(updated, ts)
+                .withColumns({c: F.lit(0).cast("bigint") for c in counts}))
+    attrs = [c for c in source.columns if c not in keys]
+    kept = [c for c in target.columns if c not in source.columns]
+    both = (source.select(*keys, F.struct(F.lit(True).alias("here"), *attrs).alias("__new"))
+            .join(target.select(*keys, F.struct(*[c for c in target.columns if c not in keys])
+                                .alias("__old")), keys, "full_outer"))
+    merged, stored = F.col("__new").isNotNull(), F.col("__old").isNotNull()
+    known = [c for c in attrs if c in target.columns]
+    changed = reduce(Column.__or__, [~F.col(f"__new.{c}").eqNullSafe(
+        F.col(f"__old.{c}") if c in known else F.lit(None)) for c in attrs], F.lit(False))
+    values = {c: F.when(merged, F.col(f"__new.{c}"))
+              .otherwise(F.col(f"__old.{c}") if c in known else F.lit(None)) for c in attrs}
+    values |= {c: F.col(f"__old.{c}") for c in kept}
+    values[created] = F.when(stored, F.col(f"__old.{created}")).otherwise(ts)
+    values[updated] = F.when(merged, ts).otherwise(F.col(f"__old.{updated}"))
+    for count, counted in zip(counts, (changed, ~changed)):
+        values[count] = (F.coalesce(F.col(f"__old.{count}"), F.lit(0))
+                         + (merged & stored & counted).cast("bigint"))
+    checkpoint_root(source.sparkSession)
+    rows = both.select(*keys, *[v.alias(c) for c, v in values.items()]).checkpoint(eager=True)
+    fresh = assign_surrogate_keys(rows.filter(F.col(surrogate).isNull()).drop(surrogate), keys,
+                                  surrogate, start=max_value(rows, surrogate, 0))
+    out = [*source.columns, *[c for c in kept if c not in (surrogate, created, updated, *counts)],
+           surrogate, created, updated, *counts]
+    return rows.filter(F.col(surrogate).isNotNull()).unionByName(fresh).select(*out)
 
 
 def lookup_keys(fact: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:

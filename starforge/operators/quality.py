@@ -24,17 +24,8 @@ def all_rules_pass(rules: dict[str, str]) -> Column:
     return cond
 
 
-def expect_all_or_drop(df: DataFrame, rules: dict[str, str],
-                       metrics_name: str | None = None) -> DataFrame:
-    """Keep the rows that pass every rule (batch or streaming).
-
-    With ``metrics_name`` the per-rule failure counts are recorded as observed metrics
-    (``<rule>_failed``), visible in a streaming query's progress or through an Observation.
-    """
-    if metrics_name:
-        df = df.observe(metrics_name, *[
-            F.count_if(~rule_passes(rule)).alias(f"{name}_failed")
-            for name, rule in rules.items()])
+def expect_all_or_drop(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Keep the rows that pass every rule (batch or streaming)."""
     return df.filter(all_rules_pass(rules))
 
 

@@ -43,13 +43,25 @@ def product_changes(staged: DataFrame) -> DataFrame:
     return latest_arrival(checked, ["product_id", "change_seq"])
 
 
-def product_versions(staged: DataFrame) -> DataFrame:
+def product_versions(staged: DataFrame, carry: list[str] | None = None,
+                     before: str | None = None) -> DataFrame:
     """Type 2 product history: versions ordered by ``updated_at`` then ``change_seq``, tracking
-    name, brand and price, with half-open ``[valid_from, valid_to)`` ranges."""
+    name, brand and price, with half-open ``[valid_from, valid_to)`` ranges.
+
+    ``carry`` keeps further columns of a version's first row, ``before`` the values it replaced."""
     versions = scd2_versions(product_changes(staged), ["product_id"],
-                             ["updated_at", "change_seq"], PRODUCT_TRACKED)
+                             ["updated_at", "change_seq"], PRODUCT_TRACKED, carry, before)
     return versions.select("product_id", *PRODUCT_TRACKED, "change_seq", "valid_from",
-                           "valid_to", "is_current")
+                           "valid_to", "is_current", *(carry or []), *([before] if before else []))
+
+
+def loaded_product_versions(states: DataFrame) -> DataFrame:
+    """Type 2 history of the products appended to silver, by the time of the load.
+
+    Rows without a name open no version, and neither do rows equal to the version before."""
+    return scd2_versions(states.filter("product_name IS NOT NULL"), ["product_id"], ["loaded_at"],
+                         PRODUCT_TRACKED, ["discounted_price", "price_category", "is_expensive"]
+                         ).drop("loaded_at")
 
 
 def dim_product_rows(versions: DataFrame) -> DataFrame:
@@ -72,18 +84,19 @@ def products_at(versions: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 # ---- customers ------------------------------------------------------------------------------
-def customer_versions(feed: DataFrame) -> DataFrame:
+def customer_versions(feed: DataFrame, before: str | None = None) -> DataFrame:
     """Type 2 customer history over cleaned attributes, sequenced by arrival.
 
     Of the rows of one customer sharing a ``landed_at`` only the greatest (landing file, then
-    cleaned attributes) counts.
+    cleaned attributes) counts.  ``before`` names a column for the values a version replaced.
     """
     cleaned = clean_customer_columns(valid_emails(feed.select(*FEED_COLUMNS["customers"])))
     per_arrival = latest_per_key(cleaned, ["customer_id", "landed_at"],
                                  greatest_first(["landing_file"] + CUSTOMER_TRACKED))
-    versions = scd2_versions(per_arrival, ["customer_id"], ["landed_at"], CUSTOMER_TRACKED)
+    versions = scd2_versions(per_arrival, ["customer_id"], ["landed_at"], CUSTOMER_TRACKED,
+                             before=before)
     return versions.select("customer_id", *CUSTOMER_TRACKED, "valid_from", "valid_to",
-                           "is_current")
+                           "is_current", *([before] if before else []))
 
 
 def customers_at(versions: DataFrame, at: dt.datetime) -> DataFrame:
@@ -92,16 +105,20 @@ def customers_at(versions: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def dim_customer_rows(silver_customers: DataFrame, existing: DataFrame | None,
-                      now: dt.datetime | None) -> DataFrame:
+                      now: dt.datetime | None, merges: tuple[str, str] | None = None) -> DataFrame:
     """Type 1 merge of the silver customers into the dimension (``existing`` None: first load)."""
-    return scd1_merge(silver_customers, existing, ["customer_id"], "DimCustomerKey", now)
+    return scd1_merge(silver_customers, existing, ["customer_id"], "DimCustomerKey", now,
+                      merges=merges)
 
 
 def load_dim_customers(wh: Warehouse, silver_customers: DataFrame,
-                       now: dt.datetime | None = None) -> DataFrame:
-    """Create ``gold.DimCustomers`` on first load, upsert into it afterwards (no deletes)."""
+                       now: dt.datetime | None = None, merges: tuple[str, str] | None = None
+                       ) -> DataFrame:
+    """Create ``gold.DimCustomers`` on first load, upsert into it afterwards (no deletes).
+
+    ``merges`` adds two columns that count the merges which changed a customer and which did not."""
     existing = wh.read("gold", "DimCustomers") if wh.exists("gold", "DimCustomers") else None
-    merged = dim_customer_rows(silver_customers, existing, now)
+    merged = dim_customer_rows(silver_customers, existing, now, merges)
     wh.overwrite(merged, "gold", "DimCustomers", schema="replace")
     return wh.read("gold", "DimCustomers")
 

@@ -6,13 +6,15 @@ result into a :class:`~starforge.sources.tables.Warehouse` and registers it in `
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.expressions import (discounted_price, email_domain, full_name, lower_case,
                                              register_discount_function, title_case,
                                              unit_price, with_calendar_parts)
-from starforge.operators.dedupe import latest_arrival
+from starforge.operators.dedupe import latest_arrival, stamp_arrival
 from starforge.operators.quality import valid_emails
 from starforge.operators.quantiles import band, exact_quantiles, flag_at_least
 from starforge.operators.ranking import dense_rank_desc
@@ -43,15 +45,19 @@ def clean_customer_columns(df: DataFrame) -> DataFrame:
     })
 
 
-def customer_rows(feed: DataFrame) -> DataFrame:
-    """Silver customers: valid e-mails only, the latest row per customer, cleaned.
+def latest_customers(feed: DataFrame) -> DataFrame:
+    """The latest raw row per customer among those with a valid e-mail.
 
     Invalid rows are filtered before the dedupe so a bad copy cannot displace a good one.
     """
     valid = valid_emails(feed.select(*FEED_COLUMNS["customers"]))
-    latest = latest_arrival(valid, ["customer_id"],
-                            ["first_name", "last_name", "email", "city", "state"])
-    return clean_customer_columns(latest).select(*CUSTOMER_COLUMNS)
+    return latest_arrival(valid, ["customer_id"],
+                          ["first_name", "last_name", "email", "city", "state"])
+
+
+def customer_rows(feed: DataFrame) -> DataFrame:
+    """Silver customers: valid e-mails only, the latest row per customer, cleaned."""
+    return clean_customer_columns(latest_customers(feed)).select(*CUSTOMER_COLUMNS)
 
 
 def load_customers(wh: Warehouse, feed: DataFrame) -> DataFrame:
@@ -125,6 +131,19 @@ def append_new_products(wh: Warehouse, feed: DataFrame) -> DataFrame:
     return wh.read("silver", "products")
 
 
+def append_changed_products(wh: Warehouse, feed: DataFrame, tracked: list[str],
+                            now: dt.datetime | None = None) -> DataFrame:
+    """Append to ``silver.product_states`` every product that is new or changed since its last row.
+
+    A product has changed when one of the ``tracked`` columns has.  ``loaded_at`` is the time of the
+    load that appended a row; stored rows are never updated, and a rerun appends nothing.
+    """
+    rows = stamp_arrival(product_rows(feed), "loaded_at", now)
+    wh.append_new(rows, "silver", "product_states", ["product_id"], track=tracked,
+                  loaded="loaded_at")
+    return wh.read("silver", "product_states")
+
+
 # ---- regions --------------------------------------------------------------------------------
 def region_rows(feed: DataFrame) -> DataFrame:
     """Regions pass through unchanged; ingestion bookkeeping columns are dropped."""

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, so that two spellings of one place compare equal."""
+    fs, jpath = _resolve(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _resolve(spark, path)
     return bool(fs.exists(jpath))

@@ -177,6 +177,11 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     return columns
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return (spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'")
+            .first()["data_type"])
+
+
 def register_location(spark: SparkSession, layer: str, name: str, path: str, schema: T.StructType,
                       partitioned_by: list[str] | None = None) -> None:
     """Point table ``layer.name`` at a Parquet folder, creating it and schema ``layer`` if absent.
@@ -184,7 +189,8 @@ def register_location(spark: SparkSession, layer: str, name: str, path: str, sch
     The catalog holds the columns, so no reader has to open files to learn them, and a file that
     lacks a column gives NULL.  An existing table is moved to the new folder in one step, after any
     new columns have been added to it: a reader finds it at every moment, with its old or its new
-    rows.  Only a table that loses or retypes a column, or has partition folders, is defined anew.
+    rows.  A table with partition folders that stays where it is only learns of new folders.  Tables
+    that lose or retype a column, and partitioned ones that move, are defined anew.
     The table is external: dropping the old definition never touches its files.
     """
     partitioned_by = partitioned_by or []
@@ -194,12 +200,17 @@ def register_location(spark: SparkSession, layer: str, name: str, path: str, sch
     if spark.catalog.tableExists(table):
         stored = {f.name.lower(): f"`{f.name}` {f.dataType.simpleString()}"
                   for f in spark.table(table).schema.fields}
-        if not partitioned_by and stored.items() <= columns.items() and not any(
-                c.isPartition for c in spark.catalog.listColumns(table)):
+        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        stays = fs.qualified(spark, path) == fs.qualified(spark, _location(spark, table))
+        if parts == partitioned_by and stored.items() <= columns.items() and (stays or not parts):
             added = [text for column, text in columns.items() if column not in stored]
             if added:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS" if parts
+                      else f"ALTER TABLE {table} SET LOCATION '{path}'")
+            # A read that began before may be about to remember the old folder: wait for it and forget.
+            spark.table(table)
+            spark.catalog.refreshTable(table)
             return
         spark.sql(f"DROP TABLE {table}")
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""

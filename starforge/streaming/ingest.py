@@ -1,8 +1,8 @@
 """Incremental, exactly-once ingestion of landed Parquet files into append-only bronze tables.
 
 The stream tracks *file paths* (``binaryFile`` source, content never read) in its checkpoint,
-so each landed file is taken once across restarts.  Each micro-batch (at most
-``max_files_per_trigger`` paths -- the only thing collected to the driver) is read by Spark,
+so each landed file is taken once across restarts.  Each micro-batch (about
+``max_bytes_per_trigger`` of files, whose paths are all that the driver collects) is read by Spark,
 aligned to the dataset's stored schema and written to its own folder
 ``<bronze>/ingest_batch=<id>``; a replayed batch overwrites that folder, so a failure between
 the write and the checkpoint commit never duplicates rows.
@@ -79,7 +79,7 @@ def evolve_schema(stored: T.StructType | None, seen: T.StructType) -> T.StructTy
 
 # ---- alignment and rescue -------------------------------------------------------------------
 # Types between which a conversion may lose part of a value.
-_SCALES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_SCALES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
 
 
 def _converted(df: DataFrame, value: Column, target: T.DataType) -> Column:
@@ -98,9 +98,12 @@ def _fits(df: DataFrame, original: Column, converted: Column, source: T.DataType
           target: T.DataType) -> Column:
     """The converted value represents the original (NULL in gives NULL out).
 
-    Numbers, dates and timestamps must come back unchanged when converted back.
+    Numbers, dates, timestamps and booleans must come back unchanged when converted back.  A date
+    reads any text that starts with one, so the whole text must mean the midnight of that date.
     """
     ok = original.isNull() | converted.isNotNull()
+    if isinstance(source, T.StringType) and isinstance(target, T.DateType):
+        ok = ok & original.try_cast("timestamp_ntz").eqNullSafe(converted.cast("timestamp_ntz"))
     if isinstance(source, _SCALES) and isinstance(target, _SCALES):
         ok = ok & _converted(df, converted, source).eqNullSafe(original)
     return ok
@@ -137,15 +140,31 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """Read a batch of files; files are grouped by footer schema only when their types clash."""
-    try:
-        return [spark.read.option("mergeSchema", "true").parquet(*paths)]
-    except (PySparkException, Py4JJavaError):
-        # Type clash between files: read each footer schema and keep each group separate.
-        groups: dict[str, list[str]] = {}
-        for path in paths:
-            groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-        return [spark.read.parquet(*group) for group in groups.values()]
+    """Read a batch of files, those with clashing column types apart.
+
+    A batch whose schemas do not merge is halved until its parts do, so a few odd files among many
+    cost a few more looks at the footers.  Parts that fit together are then read as one.
+    """
+    groups: list[tuple[T.StructType, list[str]]] = []
+    waiting = [paths]
+    while waiting:
+        part = waiting.pop()
+        try:
+            seen = spark.read.option("mergeSchema", "true").parquet(*part).schema
+        except (PySparkException, Py4JJavaError):
+            if len(part) == 1:
+                raise
+            middle = len(part) // 2
+            waiting += [part[middle:], part[:middle]]
+            continue
+        for i, (schema, group) in enumerate(groups):
+            types = {f.name.lower(): f.dataType for f in schema.fields}
+            if all(types.get(f.name.lower(), f.dataType) == f.dataType for f in seen.fields):
+                groups[i] = evolve_schema(schema, seen), group + part
+                break
+        else:
+            groups.append((seen, part))
+    return [spark.read.schema(schema).parquet(*group) for schema, group in groups]
 
 
 def ingest_batch(spark: SparkSession, run: IngestRun, paths: list[str], batch_id: int) -> None:

@@ -257,7 +257,7 @@ def test_change_log_has_a_row_per_changed_attribute(spark):
     df = spark.createDataFrame(rows, "k int, v string, x double, seq int")
     versions = scd2_versions(df, ["k"], ["seq"], ["v", "x"], before="old")
     got = {(r.k, r.seq, r.attribute): (r.old_value, r.new_value, str(r.old_number), str(r.new_number))
-           for r in change_log(versions, ["k"], "old", ["v", "x"], ["x"]).collect()}
+           for r in change_log(versions, "old", ["v", "x"], ["x"]).collect()}
     assert got == {(1, 2, "x"): (None, None, "1.0", "nan"), (1, 4, "v"): ("a", None, "None", "None"),
                    (1, 4, "x"): (None, None, "nan", "2.0"), (2, 2, "v"): (None, "", "None", "None")}
 

@@ -5,7 +5,7 @@ Runs over the small table copy with NULLs, repeated rows and repeated keys, and
 
 import pytest
 
-from starforge.plans import history, loads, profiling, reports, segments
+from starforge.plans import audits, history, loads, profiling, reports, segments
 from support import assert_same_rows, data_dir, duckdb_rows, reference_sql, spark_rows
 
 JOBS = {
@@ -41,6 +41,9 @@ JOBS = {
     "fact_orders": loads.fact_orders,
     "fact_orders_upsert": loads.fact_orders_upsert,
     "warehouse_row_counts": loads.warehouse_row_counts,
+    "landed_row_lineage": audits.landed_row_lineage,
+    "dimension_change_log": audits.dimension_change_log,
+    "customer_dimension_changes": audits.customer_dimension_changes,
     "unmatched_dimension_keys": reports.unmatched_dimension_keys,
     "sales_by_customer": reports.sales_by_customer,
     "sales_by_product": reports.sales_by_product,
