@@ -6,10 +6,14 @@ table therefore lives in numbered snapshot folders ``<root>/<layer>/<name>/v0000
 table ``<layer>.<name>`` at it.  Appends go into the current snapshot.  A snapshot counts once
 Spark's committer has written its ``_SUCCESS`` marker, so a failed write is simply ignored by the
 next reader and retried into the same folder.  One writer per table at a time is assumed.
+
+A table can also be kept in parts (``replace_parts``): a snapshot then holds only the parts that a
+change has touched, and lists where the others still lie.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +28,8 @@ SNAPSHOT_PREFIX = "v"
 # Marker in a snapshot that received appends; only such snapshots can mix file schemas, so only
 # they pay for merging the schemas of all their files on read.
 APPENDED_MARKER = "_APPENDED"
+# Lists the columns of a table in parts, and the folder that holds each part.
+PARTS = "_PARTS.json"
 
 
 class SchemaMismatch(ValueError):
@@ -70,9 +76,23 @@ class Warehouse:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed snapshot")
+        listed = self._parts(path)
+        if listed:
+            schema = T.StructType.fromJson(listed["schema"])
+            folders = list(listed["parts"].values())
+            return (self.spark.read.schema(schema).parquet(*folders) if folders
+                    else self.spark.createDataFrame([], schema))
         merge = "true" if self._appended(path) else "false"
         return self.spark.read.option("mergeSchema", merge).parquet(path)
 
+    def _parts(self, path: str) -> dict | None:
+        text = fs.read_text(self.spark, f"{path}/{PARTS}")
+        return json.loads(text) if text else None
+
+    def in_parts(self, layer: str, name: str) -> bool:
+        path = self.current_path(layer, name)
+        return path is not None and self._parts(path) is not None
+
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
@@ -119,6 +139,34 @@ class Warehouse:
                 raise ValueError(f"unknown schema policy {schema!r}")
         return self._write_snapshot(df, layer, name, partition_by)
 
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part: str, replaced: list[int]
+                      ) -> str:
+        """Replace the parts ``replaced`` of a table by ``df``, which holds rows of no other part.
+
+        ``part`` is an integer column of ``df`` that rows are laid out by.  The other parts stay
+        where they are, so a small change costs no rewrite of the table.  A part without rows
+        disappears.  :meth:`read` leaves the column out; in the catalog it partitions the table, and
+        each part moves to its new folder in one step.  A table that was not :meth:`in_parts` so far is
+        replaced whole, so ``df`` must then hold every part.
+        """
+        before = self.current_path(layer, name)
+        listed = (self._parts(before) if before else None) or {"parts": {}}
+        path = self._snapshot_path(layer, name, (self._latest_committed(layer, name) or 0) + 1)
+        # The list belongs to the snapshot, so the snapshot counts only once the list is written.
+        (df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
+        written = {c.split("=")[1]: f"{path}/{c}" for c in fs.child_names(self.spark, path)
+                   if c.startswith(f"{part}=")}
+        parts = {k: v for k, v in listed["parts"].items() if int(k) not in replaced} | written
+        schema = T.StructType([f for f in df.schema.fields if f.name != part])
+        fs.write_text(self.spark, f"{path}/{PARTS}",
+                      json.dumps({"schema": schema.jsonValue(), "parts": parts}))
+        fs.write_text(self.spark, f"{path}/_SUCCESS", "")
+        gone = [str(k) for k in replaced if str(k) in listed["parts"] and str(k) not in written]
+        register_parts(self.spark, layer, name, self.location(layer, name), schema, part, parts,
+                       written, gone)
+        return path
+
     def append(self, df: DataFrame, layer: str, name: str) -> str:
         """Add rows; a new column reads as NULL on older rows (schema merged on read)."""
         path = self.current_path(layer, name)
@@ -221,6 +269,34 @@ def register_location(spark: SparkSession, layer: str, name: str, path: str, sch
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
+def register_parts(spark: SparkSession, layer: str, name: str, root: str, schema: T.StructType,
+                   part: str, parts: dict[str, str], moved: dict[str, str], gone: list[str]) -> None:
+    """Show a table in parts in the catalog: only the parts in ``moved`` and ``gone`` are touched.
+
+    A table that is new there, or has other columns, is defined with all its ``parts``.
+    """
+    table = f"{layer}.{name}"
+    columns = T.StructType([*schema.fields, T.StructField(part, T.IntegerType())])
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    if not spark.catalog.tableExists(table) or \
+            spark.table(table).schema.simpleString() != columns.simpleString() or \
+            not any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
+        spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY (`{part}`) "
+                  f"LOCATION '{root}'")
+        moved, gone = parts, []
+    known = {r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = " ".join(f"PARTITION ({part}={k}) LOCATION '{v}'" for k, v in moved.items()
+                     if k not in known)
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {added}")
+    for k in known & moved.keys():
+        spark.sql(f"ALTER TABLE {table} PARTITION ({part}={k}) SET LOCATION '{moved[k]}'")
+    for k in known & set(gone):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({part}={k})")
+
+
 def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of ``target`` after upserting ``source`` (one row per key) on ``keys``.
 

@@ -183,6 +183,20 @@ def test_scd1_merge_keeps_keys_and_create_date(spark):
     assert got[20] == (3, "c", naive(t2), naive(t2))
 
 
+def test_scd1_merge_counts_changes_and_fills_new_columns(spark):
+    nan, dim = float("nan"), None
+    loads = [[(1, "a", nan), (2, "b", 1.0)], [(1, "a", nan), (2, None, 1.0)],
+             [(1, "a", 1.0), (2, None, 1.0), (3, "c", None)], [(3, "c", None)]]
+    for day, rows in enumerate(loads, 1):
+        dim = scd1_merge(spark.createDataFrame(rows, "id int, v string, x double"), dim, ["id"], "sk",
+                         dt.datetime(2026, 1, day, tzinfo=UTC), merges=("changed", "same"))
+    got = {r.id: (r.sk, r.v, r.changed, r.same, r.update_date.day) for r in dim.collect()}
+    assert got == {1: (1, "a", 1, 1, 3), 2: (2, None, 1, 1, 3), 3: (3, "c", 0, 1, 4)}
+    wider = scd1_merge(spark.createDataFrame([(4, "n")], "id int, added string"), dim, ["id"], "sk")
+    assert {(r.id, r.sk, r.v, r.added) for r in wider.collect()} == {
+        (1, 1, "a", None), (2, 2, None, None), (3, 3, "c", None), (4, 4, None, "n")}
+
+
 def test_scd2_late_row_slots_in(spark):
     def hist(rows):
         df = spark.createDataFrame(rows, "k string, v string, ts int")
@@ -300,7 +314,9 @@ def test_describe_and_profile_edge_cases(spark):
 
 def test_letters_map_one_by_one(spark):
     # Invented names with letters whose full case mapping changes their number or form.
-    names = spark.createDataFrame([("ßEN",), ("İSA ΣΟΦΟΣ",), ("ﬁNN  o'NEIL",), (None,)], "n string")
+    names = spark.createDataFrame([("ßEN",), ("İSA ΣΟΦΟΣ",), ("ﬁNN  o'NEIL",), ("ᾳΔΗΣ ῼ",),
+                                   (None,)], "n string")
     got = [tuple(r) for r in names.select(title_case("n"), lower_case("n")).collect()]
     assert got == [("ßen", "ßen"), ("İsa Σοφοσ", "isa σοφοσ"), ("ﬁnn  O'neil", "ﬁnn  o'neil"),
+                   ("ᾼδησ ῼ", "ᾳδησ ῳ"),
                    (None, None)]

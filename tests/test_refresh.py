@@ -78,3 +78,19 @@ def test_refresh_skips_datasets_that_never_landed(spark, workdir):
               refresh_warehouse(spark, landing, f"{workdir}/warehouse").collect()}
     regions = read_feed(spark, feeds, "regions").count()
     assert counts == {"bronze.regions": regions, "silver.regions": regions}
+
+
+def test_refresh_while_no_file_has_every_column(spark, workdir):
+    """Product files from before the brand was sent load, and newer ones add it."""
+    feeds = data_dir("sf0.001")
+    products = read_feed(spark, feeds, "products")
+    cutoff = F.lit(dt.datetime(2023, 1, 1, tzinfo=UTC)).cast("timestamp")
+    landing, root = {"products": f"{workdir}/landing/products"}, f"{workdir}/warehouse"
+    land(products.filter(F.col("landed_at") < cutoff).drop("brand"), landing["products"])
+    refresh_warehouse(spark, landing, root)
+    first = Warehouse(spark, root).read("gold", "DimProducts")
+    assert first.count() > 0 and first.filter("brand IS NOT NULL").count() == 0
+    land(products.filter(F.col("landed_at") >= cutoff), landing["products"])
+    refresh_warehouse(spark, landing, root)
+    assert Warehouse(spark, root).read("gold", "DimProducts").filter("brand IS NOT NULL").count() > 0
+    assert spark.table("bronze.products").count() == products.count()

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,14 +78,18 @@ def test_new_column_and_rescued_value(spark, workdir):
 
 def test_values_of_other_types_are_rescued_unless_they_convert_exactly(spark):
     noon, midnight = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 1)
-    schema = StructType().add("day", "date").add("n", "long").add("at", "timestamp")
+    schema = StructType().add("day", "date").add("n", "long").add("at", "timestamp").add(
+        "ok", "boolean")
     cases = [  # column, its type in the file, value, stored value (None: rescued)
         ("day", "bigint", 2024, None), ("day", "timestamp", noon, None),
         ("day", "timestamp", midnight, midnight.date()), ("day", "string", "2024-05-01",
                                                           midnight.date()),
         ("day", "boolean", True, None), ("n", "date", midnight.date(), None),
         ("n", "double", 1.5, None), ("n", "double", 2.0, 2), ("n", "array<int>", [1], None),
-        ("at", "date", midnight.date(), midnight), ("at", "string", "soon", None)]
+        ("at", "date", midnight.date(), midnight), ("at", "string", "soon", None),
+        ("day", "string", "2024-05-01 later", None), ("day", "string", "2024-05-01 12:00", None),
+        ("day", "string", "2024-05-01 00:00:00", midnight.date()), ("ok", "int", 5, None),
+        ("ok", "int", 1, True), ("ok", "string", "true", True), ("n", "boolean", True, 1)]
     for column, kind, value, expected in cases:
         rows = spark.createDataFrame([(value,), (None,)], f"{column} {kind}")
         kept, empty = align_to_schema(rows, schema).collect()
@@ -93,6 +98,44 @@ def test_values_of_other_types_are_rescued_unless_they_convert_exactly(spark):
         assert empty[column] is None and empty._rescued_data is None
 
 
+def test_a_clashing_file_costs_few_reads(spark, workdir, monkeypatch):
+    run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
+    os.makedirs(f"{workdir}/landing".removeprefix("file:"))
+    for i in range(64):
+        column = {"v": pa.array(["text"])} if i == 37 else {"v": pa.array([float(i)])}
+        pq.write_table(pa.table({"id": pa.array([i]), **column}),
+                       f"{workdir}/landing/{i:02d}".removeprefix("file:"))
+    looks, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet",
+                        lambda self, *paths, **o: (looks.append(len(paths)), read(self, *paths, **o))[1])
+    ingest_files(spark, run)
+    assert len(looks) < 20
+    rows = {r.id: (r.v, r._rescued_data) for r in read_bronze(spark, run.target).collect()}
+    assert rows == {i: (None, '{"v":"text"}') if i == 37 else (float(i), None) for i in range(64)}
+
+
+def test_a_change_rewrites_only_its_bucket(spark, workdir):
+    schema, stage = "k bigint, v string, seq bigint", f"{workdir}/stage"
+    wh = Warehouse(spark, workdir)
+
+    def load(rows, name):
+        land(spark, spark.createDataFrame(rows, schema), f"{workdir}/landing/{name}")
+        stage_changes(spark, spark.readStream.schema(schema).parquet(f"{workdir}/landing/*"), stage,
+                      f"{workdir}/ckpt/stage", {"r": "k > 0"}, ["k", "v", "seq"], keys=["k"], buckets=8)
+        apply_changes_scd2(spark, stage, f"{workdir}/ckpt/apply", wh, "gold", "parted", ["k"],
+                           lambda c: scd2_versions(c, ["k"], ["seq"], ["v"]))
+
+    load([(k, "a", 1) for k in range(1, 60)], "f1")
+    before = set(wh.read("gold", "parted").inputFiles())
+    load([(7, "b", 2), (-1, "x", 1)], "f2")
+    after = wh.read("gold", "parted")
+    assert len({f.split("/")[-2] for f in set(after.inputFiles()) - before}) == 1
+    rows = sorted((r.k, r.v, r.valid_to) for r in after.collect())
+    assert rows == sorted([(k, "a", 2 if k == 7 else None) for k in range(1, 60)] + [(7, "b", None)])
+    named = spark.table("gold.parted")
+    assert sorted((r.k, r.v, r.valid_to) for r in named.collect()) == rows
+
+
 def test_stage_without_accepted_rows_and_with_another_bucket_count(spark, workdir):
     schema, stage = "k bigint, seq bigint", f"{workdir}/stage"
     wh = Warehouse(spark, workdir)

@@ -75,3 +75,25 @@ def test_partitioned_snapshot_prunes_folders(spark, workdir):
     assert sorted(r.k for r in table.filter("year = 2021").collect()) == [2, 3]
     text = table.filter("year = 2021")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in text
+
+
+def test_tracked_inserts_append_changed_rows_once(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    loads = [[(1, "a", 2.0), (2, None, float("nan"))], [(1, "b", 2.0), (2, None, float("nan"))],
+             [(1, "b", 2.0), (2, None, float("nan"))], [(1, "a", 2.0), (None, "x", 1.0)]]
+    for load, rows in enumerate(loads):
+        source = spark.createDataFrame([(*r, load) for r in rows], "k int, v string, x double, load int")
+        wh.append_new(source, "silver", "tracked", ["k"], track=["v", "x"], loaded="load")
+    stored = sorted((r.k, r.load, r.v) for r in wh.read("silver", "tracked").collect())
+    assert stored == [(1, 0, "a"), (1, 1, "b"), (1, 3, "a"), (2, 0, None)]
+
+
+def test_tables_move_without_being_dropped(spark, workdir, monkeypatch):
+    wh = Warehouse(spark, workdir)
+    wh.overwrite(spark.createDataFrame([(1,)], "k int"), "gold", "moving")
+    ran, run = [], spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **b: (ran.append(text), run(text))[1])
+    wh.overwrite(spark.createDataFrame([(2, "x")], "k int, v string"), "gold", "moving",
+                 schema="replace")
+    assert not any(text.startswith(("DROP", "CREATE TABLE")) for text in ran)
+    assert [tuple(r) for r in spark.table("gold.moving").collect()] == [(2, "x")]
