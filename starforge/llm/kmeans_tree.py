@@ -29,6 +29,8 @@ CALIBRATION = 200        # queries compared with every vector
 RECALL = 0.96
 BLOCK = 8_000            # vectors, and queries, that meet in one task at a time
 QUERY_STEP = 50
+SPARE = 4                # candidates scored exactly beyond those asked for
+ROUNDING = 1e-12         # how far a product of blocks can be from the exact cosine
 
 
 @dataclass
@@ -105,19 +107,33 @@ def matrix(values: pd.Series) -> np.ndarray:
     return np.stack(values.to_numpy()).astype(np.float64)
 
 
-def nearest_in(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and exact cosines of each query's ``k`` most similar vectors."""
-    a, b = unit(queries), unit(vectors)
-    k = min(k, len(b))
-    near = a @ b.T
-    top = np.argpartition(-near, k - 1, axis=1)[:, :k] if k < len(b) else np.tile(
-        np.arange(len(b)), (len(a), 1))
-    # Products of whole blocks round differently from place to place, sums over rows do not.
-    chosen = vectors[top]
-    dots = (queries[:, None, :] * chosen).sum(axis=2)
-    norms = np.sqrt((queries * queries).sum(axis=1))[:, None] * np.sqrt(
-        (chosen * chosen).sum(axis=2))
-    return top, dots / norms
+def cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Cosine of each query with each of its own ``vectors``, the same for equal pairs anywhere.
+
+    Products of whole blocks round differently from place to place, sums over rows do not.
+    """
+    dots = (queries[:, None, :] * vectors).sum(axis=2)
+    return dots / (np.sqrt((queries * queries).sum(axis=1))[:, None]
+                   * np.sqrt((vectors * vectors).sum(axis=2)))
+
+
+def nearest_in(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and exact cosines of each query's ``k`` most similar vectors, ties by smaller id."""
+    near = unit(queries) @ unit(vectors).T
+    k, some = min(k, len(vectors)), min(k + SPARE, len(vectors))
+    top = np.argpartition(-near, some - 1, axis=1)[:, :some]
+    score = cosines(queries, vectors[top])
+    order = np.lexsort((ids[top], -score), axis=1)[:, :k]
+    top, score = np.take_along_axis(top, order, 1), np.take_along_axis(score, order, 1)
+    # Where more vectors than looked at may tie with the last place, all of them are scored.
+    least = np.take_along_axis(near, top[:, -1:], 1) - ROUNDING
+    for q in np.flatnonzero((near >= least).sum(axis=1) > some):
+        among = np.flatnonzero(near[q] >= least[q])
+        exact = cosines(queries[q:q + 1], vectors[None, among])[0]
+        best = np.lexsort((ids[among], -exact))[:k]
+        top[q], score[q] = among[best], exact[best]
+    return top, score
 
 
 def usable(vector: str) -> Column:
@@ -168,7 +184,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5) -> DataFr
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                top, score = nearest_in(asked_now, matrix(batch["embedding"]), k + 1)
+                top, score = nearest_in(asked_now, matrix(batch["embedding"]),
+                                        batch["head"].to_numpy(), k + 1)
                 yield pd.DataFrame({"trial": np.repeat(np.arange(len(top)), top.shape[1]),
                                     "leaf": batch["leaf"].to_numpy()[top.ravel()],
                                     "score": score.ravel()})
@@ -207,7 +224,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5) -> DataFr
     def search(ask: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if ask.empty or held.empty:
             return pd.DataFrame({"query": [], "head": [], "score": []})
-        top, score = nearest_in(matrix(ask["embedding"]), matrix(held["embedding"]), k + 1)
+        top, score = nearest_in(matrix(ask["embedding"]), matrix(held["embedding"]),
+                                held["head"].to_numpy(), k + 1)
         return pd.DataFrame({"query": np.repeat(ask["query"].to_numpy(), top.shape[1]),
                              "head": held["head"].to_numpy()[top.ravel()], "score": score.ravel()})
 

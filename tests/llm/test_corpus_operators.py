@@ -92,6 +92,34 @@ def test_neighbours_of_odd_vectors(spark):
     assert kmeans_tree.nearest_neighbours(none, F.col("vec_id") % 50 == 0).count() == 0
 
 
+@pytest.mark.parametrize("shape", ["scaled", "one-hot"])
+def test_tied_neighbours_go_to_the_smaller_ids(spark, shape):
+    if shape == "scaled":       # one direction in many lengths
+        vectors = [[2.0 ** (i % 40), 0.0, 2.0 ** (i % 40)] for i in range(40)]
+    else:                       # every other vector is at right angles
+        vectors = np.eye(40).tolist()
+    order = random.Random(1).sample(range(40), 40)
+    table = spark.createDataFrame([(i, vectors[i]) for i in order], "vec_id long, embedding array<double>")
+    got = {}
+    for r in kmeans_tree.nearest_neighbours(table, F.lit(True)).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    assert {q: [v for _, v in sorted(found)] for q, found in got.items()} == {
+        q: [v for v in range(6) if v != q][:5] for q in range(40)}
+
+
+def test_neighbours_of_many_queries_are_mostly_found(spark):
+    vectors = np.random.default_rng(8).normal(size=(3_000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())),
+                                  "vec_id long, embedding array<double>")
+    got = {}
+    for r in kmeans_tree.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    near = kmeans_tree.unit(vectors) @ kmeans_tree.unit(vectors).T
+    np.fill_diagonal(near, -2)
+    true = {q: set(np.argsort(-near[q])[:5].tolist()) for q in range(0, 3_000, 10)}
+    assert sum(len(true[q] & got[q]) for q in true) >= 0.9 * 5 * len(true)
+
+
 def test_threads_without_quotes(spark):
     # Invented mail: 3 answers 2, which answers 1; 4 starts anew; 5 quotes words nobody wrote.
     mail = [(1, "Shall we meet?"), (2, "> Shall we  MEET?\nYes, at noon."),
