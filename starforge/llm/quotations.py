@@ -3,17 +3,19 @@
 Lines that start with ``>`` are quotes, and each further ``>`` is one level deeper.  All that a
 message quotes is normalised, hashed as one chain with its deeper levels and joined to the message
 that reads the same, so short texts that many write are told apart by what they quote themselves.
-Where only parts are quoted, single lines are joined to the first message that wrote them, and the
-latest such message is answered.  The answers form threads, which are returned in reply order and
+Where only parts are quoted, single lines are joined to a message that wrote them, and the latest
+such message is answered.  Of messages that read the same, the last one before the reply counts, so
+conversations that open with the same words stay apart.  The answers form threads, which are returned in reply order and
 without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.texts import stored
+from starforge.operators.keys import LOCAL, PART, in_ranges
 
 MARKS = r"^(?:[ \t]*>)+"
 
@@ -37,18 +39,50 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
                     passage(F.col("line")).alias("passage")).filter("passage <> ''"))
 
 
+def last_before(quotes: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
+    """``quotes`` with ``source_id``: the greatest message_id below theirs in ``sources``.
+
+    Both have ``keys``, which must be equal, and message_id.  Quotes without a source are left out.
+    Rows are laid out in ranges and the last source is carried on from row to row and from range to
+    range, so a text that everybody writes is spread over many tasks.
+    """
+    asked = F.struct(*[c for c in quotes.columns if c not in keys])
+    rows = quotes.select(*keys, "message_id", F.lit(None).cast("long").alias("source_id"),
+                         asked.alias("asked"))
+    rows = rows.unionByName(sources.select(*keys, "message_id", F.col("message_id")
+                                           .alias("source_id")), allowMissingColumns=True)
+    # At equal ids a quote comes first, so no message quotes itself.
+    ranged = in_ranges(rows.withColumn("own", F.col("source_id").isNotNull()),
+                       [*keys, "message_id", "own"])
+    key = F.struct(*keys)
+    so_far = Window.partitionBy(PART, *keys).orderBy(LOCAL)
+    found = ranged.withColumn("near", F.last("source_id", ignorenulls=True).over(so_far))
+    edges = found.groupBy(PART).agg(F.min_by(key, LOCAL).alias("first"), F.max_by(
+        F.struct(key.alias("key"), "near"), LOCAL).alias("last"))
+    # One row for the start and one for the end of each range: starts take what earlier ends have.
+    ends = edges.select(PART, F.explode(F.array(
+        F.struct(F.lit(0).alias("end"), F.col("first").alias("key"),
+                 F.lit(None).cast("long").alias("near")),
+        F.struct(F.lit(1).alias("end"), F.col("last.key").alias("key"),
+                 F.col("last.near").alias("near")))).alias("edge")).select(PART, "edge.*")
+    earlier = Window.partitionBy("key").orderBy(PART, "end").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.withColumn("far", F.last("near", ignorenulls=True).over(earlier))
+               .filter("end = 0 AND far IS NOT NULL").select(PART, F.col("key").alias("edge"), "far"))
+    return (found.filter("asked IS NOT NULL").join(F.broadcast(carried), PART, "left")
+            .select(*keys, "asked.*", F.coalesce("near", F.when(key == F.col("edge"), F.col("far")))
+                    .alias("source_id")).filter("source_id IS NOT NULL"))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """(message_id, level, source_id, passages): which earlier messages each message quotes.
 
-    ``messages`` has message_id, which rises with time, and text.  A passage belongs to the first
-    message that wrote it; quotes of unknown or later text are left out.
+    ``messages`` has message_id, which rises with time, and text.  A passage belongs to the last
+    message before that wrote it; quotes of unknown or later text are left out.
     """
-    lines = quoted_lines(messages).withColumn("key", F.xxhash64("passage"))
-    # One row for each passage, so a phrase that everybody uses joins once.
-    sources = lines.filter("level = 0").groupBy("key", "passage").agg(
-        F.min("message_id").alias("source_id"))
-    quotes = lines.filter("level > 0").join(sources, ["key", "passage"])
-    return (quotes.filter("source_id < message_id").groupBy("message_id", "level", "source_id")
+    lines = quoted_lines(messages).select(
+        "message_id", "level", F.xxhash64("passage").alias("key"), F.hash("passage").alias("check"))
+    found = last_before(lines.filter("level > 0"), lines.filter("level = 0"), ["key", "check"])
+    return (found.groupBy("message_id", "level", "source_id")
             .agg(F.count(F.lit(1)).alias("passages")))
 
 
@@ -56,7 +90,7 @@ def quoted_messages(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of messages that quote an earlier one as a whole.
 
     Replies may leave out the deepest levels, so a message can be found by its text down to any
-    level.  Of messages that read the same down to there, the first one counts.
+    level.  Of messages that read the same down to there, the last one before the reply counts.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(
         quote_level(x).alias("level"), passage(x).alias("passage"))), lambda x: x["passage"] != "")
@@ -67,14 +101,13 @@ def quoted_messages(messages: DataFrame) -> DataFrame:
                            .alias("depth"))
                .select("message_id", F.filter("lines", lambda x: x["level"] <= F.col("depth"))
                        .alias("chain")).filter(F.size("chain") > 0)
-               .select("message_id", *keys)
-               .groupBy("key", "check").agg(F.min("message_id").alias("parent_id")))
+               .select("message_id", *keys))
     quotes = (read.filter(deepest > 0).select("message_id", F.transform(
         F.filter("lines", lambda x: x["level"] > 0), lambda x: F.struct(
             (x["level"] - 1).alias("level"), x["passage"].alias("passage"))).alias("chain"))
               .select("message_id", *keys))
-    return (quotes.join(sources, ["key", "check"]).filter("parent_id < message_id")
-            .groupBy("message_id").agg(F.max("parent_id").alias("parent_id")))
+    return (last_before(quotes, sources, ["key", "check"]).groupBy("message_id")
+            .agg(F.max("source_id").alias("parent_id")))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
@@ -85,6 +118,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     counts the answers between them.  Ordered by depth and message_id, every message follows the
     one that it answers.  A null text stays null; rows that share a message_id share their place.
     """
+    messages = stored(messages.select("message_id", "text"), "messages")
     whole = stored(quoted_messages(messages), "quoted")
     parts = (link_quotes(messages).filter("level = 1").join(whole, "message_id", "left_anti")
              .groupBy("message_id").agg(F.max("source_id").alias("parent_id")))

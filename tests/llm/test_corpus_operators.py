@@ -155,3 +155,16 @@ def test_small_leaves_still_give_full_answers(spark, monkeypatch):
                                   "vec_id long, embedding array<double>")
     rows = kmeans_tree.nearest_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
     assert len(rows) == 408 and all(r["count"] == 5 for r in rows)
+
+
+def test_conversations_with_the_same_opening_stay_apart(spark):
+    # Invented mail: every conversation opens with the same word, over many ranges of rows.
+    mail = []
+    for k in range(0, 900, 3):
+        mail += [(k, "Hello"), (k + 1, f"> Hello\nHi, {k} here"), (k + 2, f">> Hello\n> Hi, {k} here\nOk")]
+    mail += [(1_000, "> hello\n> unheard of\nPart of it"), (1_001, "> Part of it")]
+    messages = spark.createDataFrame(mail, "message_id long, text string")
+    got = {r.message_id: (r.thread_id, r.parent_id)
+           for r in quotations.reply_threads(messages).collect()}
+    expected = {k: (k - k % 3, k - 1 if k % 3 else None) for k in range(900)}
+    assert got == expected | {1_000: (897, 897), 1_001: (897, 1_000)}
