@@ -88,8 +88,12 @@ def sketch(own: np.ndarray) -> bytes:
 
 
 def brief(own: np.ndarray) -> np.ndarray:
-    """Sketch of BRIEF numbers of 64 bits, as wide for every set, which joins compare."""
-    bits = np.bincount((own & np.uint64(64 * BRIEF - 1)).astype(np.int64), minlength=64 * BRIEF)
+    """Sketch of BRIEF numbers of 64 bits, as wide for every set, which joins compare.
+
+    It folds other bits of the hashes than :func:`sketch`, so each finds differences the other misses.
+    """
+    places = (own >> np.uint64(20)) & np.uint64(64 * BRIEF - 1)
+    bits = np.bincount(places.astype(np.int64), minlength=64 * BRIEF)
     return np.packbits(bits.astype(np.uint8) & 1).view(np.int64)
 
 
@@ -251,8 +255,8 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
         .filter(F.pandas_udf(sketches_close, BooleanType())("sketch_a", "sketch_b", sizes))
         .select("a", "b", "n_a", "n_b"), "close-pairs")
     asked = close.select(F.explode(F.array("a", "b")).alias("identity")).distinct()
-    sets = stored(shingle_sets(docs, classes.join(asked, "identity").select("doc_id", "identity")),
-                  "shingle-sets")
+    wanted = stored(classes.join(asked, "identity").select("doc_id", "identity"), "compared-texts")
+    sets = stored(shingle_sets(docs, wanted), "shingle-sets")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (close.join(sets.select(F.col("identity").alias("a"), F.col("shingles").alias("set_a")),
                        "a")
