@@ -38,7 +38,7 @@ FREQUENT = 6.0          # standard deviations above the mean count of a cell
 LEADERS = 8             # classes of a key's largest group that stand for it before all do
 BRIEF = 8               # 64-bit numbers in the sketch that is compared within a join
 SALTS = 64              # parts into which the documents of a frequent key are dealt
-MEMO_WORDS = 400_000
+MEMO_WORDS = 100_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TOP = np.uint64(1 << 63)
@@ -140,20 +140,21 @@ def survey(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, cells = WordHashes(), np.zeros(CELLS, np.int64)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"].fillna(""), strict=True):
-                own = shingles(text, hashes)
-                if len(own):
-                    np.add.at(cells, cell_of(own), 1)
-                    rows.append((doc_id, len(own), identity_of(own), sketch(own), brief(own)))
-                else:
-                    rows.append((doc_id, 0, None, None, None))
-            doc_ids, sizes, identities, sketches, briefs = (zip(*rows, strict=True) if rows
-                                                            else [()] * 5)
-            # Numbers beside nulls would become floats, which cannot hold 64 bits.
-            yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "sketch": sketches, "brief": briefs,
-                                "identity": pd.array(identities, "Int64"), "cell": None,
-                                "hits": None})[names]
+            lengths = batch["text"].str.len().fillna(0).astype(int).tolist()
+            for start, end in slices(lengths, 1_000_000):
+                part, rows = batch.iloc[start:end], []
+                for doc_id, text in zip(part["doc_id"], part["text"].fillna(""), strict=True):
+                    own = shingles(text, hashes)
+                    if len(own):
+                        np.add.at(cells, cell_of(own), 1)
+                        rows.append((doc_id, len(own), identity_of(own), sketch(own), brief(own)))
+                    else:
+                        rows.append((doc_id, 0, None, None, None))
+                doc_ids, sizes, identities, sketches, briefs = zip(*rows, strict=True)
+                # Numbers beside nulls would become floats, which cannot hold 64 bits.
+                yield pd.DataFrame({"doc_id": doc_ids, "n": sizes, "sketch": sketches,
+                                    "brief": briefs, "identity": pd.array(identities, "Int64"),
+                                    "cell": None, "hits": None})[names]
         seen = np.flatnonzero(cells)
         yield pd.DataFrame({"doc_id": None, "n": None, "identity": None, "sketch": None,
                             "brief": None, "cell": seen, "hits": cells[seen]})[names]
