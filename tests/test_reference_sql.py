@@ -5,7 +5,7 @@ Runs over the small table copy with NULLs, repeated rows and repeated keys, and
 
 import pytest
 
-from starforge.plans import audits, history, loads, profiling, reports, segments
+from starforge.plans import audits, history, loads, profiling, reports, segments, trends
 from support import assert_same_rows, data_dir, duckdb_rows, reference_sql, spark_rows
 
 JOBS = {
@@ -44,6 +44,9 @@ JOBS = {
     "landed_row_lineage": audits.landed_row_lineage,
     "dimension_change_log": audits.dimension_change_log,
     "customer_dimension_changes": audits.customer_dimension_changes,
+    "customer_retention": trends.customer_retention,
+    "products_bought_together": trends.products_bought_together,
+    "monthly_sales_restated": trends.monthly_sales_restated,
     "unmatched_dimension_keys": reports.unmatched_dimension_keys,
     "sales_by_customer": reports.sales_by_customer,
     "sales_by_product": reports.sales_by_product,

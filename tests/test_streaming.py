@@ -286,3 +286,33 @@ def test_one_failing_dataset_does_not_stop_the_others(spark, workdir):
     assert read_bronze(spark, runs["good"].target).count() == 2
     ingest_files(spark, runs["good"])
     assert read_bronze(spark, runs["good"].target).count() == 2
+
+
+def test_daily_sales_restate_earlier_days(spark, workdir):
+    from starforge.streaming.live_sales import keep_daily_sales
+    schema = ("order_id long, customer_id long, product_id long, order_date date, quantity int, "
+              "total_amount double, sales_channel string, landing_file string, landed_at timestamp")
+
+    def land(name, *orders):
+        rows = [(o, 1, 1, dt.date(2024, 1, day), q, amount, channel, name,
+                 dt.datetime(2024, 2, int(name), tzinfo=dt.timezone.utc))
+                for o, day, q, amount, channel in orders]
+        (spark.createDataFrame(rows, schema).coalesce(1).write.mode("append")
+         .parquet(f"{workdir}/landing"))
+
+    def sales(files_per_batch=1):
+        wh = Warehouse(spark, workdir)
+        rows = keep_daily_sales(spark, f"{workdir}/landing", f"{workdir}/state", wh,
+                                files_per_batch=files_per_batch)
+        return {(r.order_date.day, r.sales_channel): (r.orders, r.units, r.sales)
+                for r in rows.collect()}
+
+    assert sales() == {}
+    land("2", (1, 1, 2, 10.1, "web"), (2, 1, 1, float("nan"), None), (3, 2, None, 0.2, "web"))
+    first = {(1, "web"): (1, 2, 10.1), (1, None): (1, 1, None), (2, "web"): (1, 0, 0.2)}
+    assert sales() == first
+    assert sales() == first
+    # Order 1 moves to another day, an older version of order 3 comes too late to count.
+    land("3", (1, 2, 3, 0.1, "web"))
+    land("1", (3, 5, 9, 9.0, "app"), (4, 5, 1, 1.0, "app"))
+    assert sales() == {(1, None): (1, 1, None), (2, "web"): (2, 3, 0.3), (5, "app"): (1, 1, 1.0)}
