@@ -2,8 +2,9 @@
 
 Every rule compares one measure of a document with a cutoff.  For each stratum (a language) and
 rule, the strictest cutoff is taken that is proven to reject at most a given share of good
-documents: an exact binomial test on the labelled holdout must rule out a larger share, and the
-allowed error is divided by the number of tests.  All steps are DataFrame expressions.
+documents: an exact binomial test on the labelled holdout must rule out a larger share.  A rule's
+cutoffs are tested from the loosest to the strictest up to the first that fails, so they share one
+allowed error, which is divided among the rules and strata only.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ def certified_cutoffs(good: DataFrame, stratum: str, false_rejection: float = FA
     rejected = [F.count_if(value > cut).alias(f"{rule}_{i}")
                 for rule, value in rule_values().items() for i, cut in enumerate(CUTOFFS[rule])]
     counts = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *rejected)
-    tests = F.broadcast(counts.agg((F.count(F.lit(1)) * len(rejected)).alias("tests")))
+    tests = F.broadcast(counts.agg((F.count(F.lit(1)) * len(CUTOFFS)).alias("tests")))
     counts = counts.join(tests)
 
     def proven(name: str) -> Column:
@@ -128,6 +129,7 @@ def certified_cutoffs(good: DataFrame, stratum: str, false_rejection: float = FA
         return F.when(k < n * false_rejection,
                       binomial_log_cdf(k, n, false_rejection) <= F.log(error / F.col("tests")))
 
+    # A stricter cutoff rejects no fewer documents, so all looser ones than a proven one are proven too.
     return counts.select(stratum, *[
         F.least(*[F.when(proven(f"{rule}_{i}"), F.lit(cut)) for i, cut in enumerate(cuts)],
                 F.lit(None).cast("double")).alias(rule) for rule, cuts in CUTOFFS.items()])

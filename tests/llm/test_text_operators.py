@@ -59,6 +59,28 @@ def test_cutoffs_need_enough_good_documents(spark):
     assert cuts["many"].symbols_per_word == quality_rules.CUTOFFS["symbols_per_word"][0]
 
 
+def test_cutoffs_are_the_strictest_that_an_exact_test_allows(spark):
+    # Made-up measures: every 400th good document has many symbols, every 90th repeats lines.
+    sizes = {"a": 1_100, "b": 3_000, "c": 900}
+    docs = spark.createDataFrame(
+        [(lang, 100, 500, 30 if i % 400 == 0 else 0, 15 if i % 90 == 0 else 0, 0)
+         for lang, n in sizes.items() for i in range(n)],
+        "lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+    found = {r.lang: r for r in quality_rules.certified_cutoffs(docs, "lang").collect()}
+    share, error = quality_rules.FALSE_REJECTION, quality_rules.ERROR / (3 * len(quality_rules.CUTOFFS))
+    for lang, n in sizes.items():
+        for rule, value, every in (("symbols_per_word", 0.3, 400), ("repeated_line_share", 0.15, 90),
+                                   ("repeated_word_share", 0.0, 1)):
+            expected = None
+            for cut in sorted(quality_rules.CUTOFFS[rule], reverse=True):
+                k = sum(i % every == 0 for i in range(n)) if value > cut else 0
+                if sum(comb(n, j) * share ** j * (1 - share) ** (n - j) for j in range(k + 1)) > error:
+                    break
+                expected = cut
+            assert found[lang][rule] == expected, (lang, rule)
+    assert found["a"].repeated_word_share is not None and found["c"].repeated_word_share is None
+
+
 def test_spliced_chunks_count_like_whole_texts():
     model = token_counts.load_model(os.path.join(os.environ["TOKENIZER_DIR"],
                                                  token_counts.MODEL_FILE))
