@@ -10,6 +10,10 @@ task.  The dense rank of a value only depends on the *distinct* values above it,
    higher buckets of the group (a small table of groups x buckets);
 4. join the ranks back to the rows on (group, value), NULL-safe.
 
+The distinct values and the boundaries are stored first, which tells how many groups there are.  With
+few groups both small tables are sent to all tasks, so only the range split shuffles the distinct
+values again; with more, Spark chooses the joins.
+
 NaN ranks above every number (Spark orders NaN last ascending) and NULL ranks after every value.
 """
 
@@ -18,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
+FEW_GROUPS = 10_000     # groups whose boundaries and offsets, about 1 KB for each, may be broadcast
 
 
 def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str,
@@ -28,13 +35,18 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str,
     Equal values share a rank, the next distinct value gets the next integer, NULL values rank
     last, and a NULL group is a group of its own.
     """
-    pairs = df.select(F.col(group).alias("__g"), F.col(value).alias("__v")).distinct()
+    checkpoint_root(df.sparkSession)
+    pairs = (df.select(F.col(group).alias("__g"), F.col(value).alias("__v")).distinct()
+               .checkpoint())
     probes = [i / buckets for i in range(1, buckets)]
-    # percentile_approx skips NULL itself; no filter keeps this branch identical to the
-    # distinct pairs below, so Spark computes the pairs' shuffle once and reuses it.
     bounds = (pairs.groupBy(F.col("__g").alias("__bg"))
-                   .agg(F.percentile_approx("__v", probes, 1000).alias("__b")))
-    bucketed = (pairs.join(bounds, F.col("__g").eqNullSafe(F.col("__bg")), "left")
+                   .agg(F.percentile_approx("__v", probes, 1000).alias("__b")).checkpoint())
+    few = bounds.count() <= FEW_GROUPS
+
+    def small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
+
+    bucketed = (pairs.join(small(bounds), F.col("__g").eqNullSafe(F.col("__bg")), "left")
                      .drop("__bg")
                      .withColumn("__k", F.when(F.col("__v").isNull(), F.lit(-1))
                                  .otherwise(F.coalesce(
@@ -48,7 +60,7 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, rank_col: str,
                     .select(F.col("__g").alias("__og"), F.col("__k").alias("__ok"), "__off"))
     within = Window.partitionBy("__g", "__k").orderBy(F.col("__v").desc_nulls_last())
     ranked = (bucketed.withColumn("__rn", F.row_number().over(within))
-                      .join(offsets, F.col("__g").eqNullSafe(F.col("__og"))
+                      .join(small(offsets), F.col("__g").eqNullSafe(F.col("__og"))
                             & (F.col("__k") == F.col("__ok")))
                       .select(F.col("__g").alias("__rg"), F.col("__v").alias("__rv"),
                               (F.col("__off") + F.col("__rn")).cast("int").alias(rank_col)))

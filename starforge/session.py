@@ -2,8 +2,8 @@
 
 Jobs that materialize intermediate results (surrogate-key numbering, table snapshots) need a
 folder every executor can reach.  The cluster names it in ``spark.checkpoint.dir``; we read that
-setting from the session and only fall back to a folder under the session's warehouse directory
-when it is unset (local runs and tests).
+setting from the session.  Only a local session may leave it unset, and then works in a folder under
+its warehouse directory.
 """
 
 from __future__ import annotations
@@ -36,13 +36,19 @@ def build_session(master: str | None = None, app_name: str = "starforge",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; set to ``<warehouse>/_checkpoints`` if unset."""
+    """The shared checkpoint folder of the session.
+
+    Where it is unset, a local session takes ``<warehouse>/_checkpoints``.  On a cluster that folder
+    could lie on one machine's disk, so the setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

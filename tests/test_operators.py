@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.expressions import (discounted_price, email_domain, full_name,
                                              lower_case, title_case, unit_price)
+from starforge.operators import ranking
 from starforge.operators.dedupe import latest_arrival
 from starforge.operators.history import as_of_join, change_log, scd2_versions, valid_at
 from starforge.operators.keys import assign_surrogate_keys
@@ -87,7 +88,9 @@ def test_dense_rank_small_group(spark):
     assert got == [(-1, 3), (1.0, 2), (3.0, 1), (3.0, 1)]
 
 
-def test_dense_rank_buckets_match_window(spark):
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_dense_rank_buckets_match_window(spark, monkeypatch, few):
+    monkeypatch.setattr(ranking, "FEW_GROUPS", few)
     rng = random.Random(5)
     rows = [(rng.choice([2019, 2020, None]),
              rng.choice([None, float("nan"), float(rng.randint(0, 300))])) for _ in range(4000)]

@@ -1,7 +1,10 @@
 """The table store: snapshots, schema policies, insert-only loads and keyed upserts."""
 
+from types import SimpleNamespace
+
 import pytest
 
+from starforge.session import checkpoint_root
 from starforge.sources.tables import SchemaMismatch, Warehouse
 
 
@@ -97,3 +100,11 @@ def test_tables_move_without_being_dropped(spark, workdir, monkeypatch):
                  schema="replace")
     assert not any(text.startswith(("DROP", "CREATE TABLE")) for text in ran)
     assert [tuple(r) for r in spark.table("gold.moving").collect()] == [(2, "x")]
+
+
+def test_a_cluster_must_name_its_checkpoint_folder():
+    # A made-up session: only the parts that the lookup reads.
+    context = SimpleNamespace(master="spark://head:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, unset: unset))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
