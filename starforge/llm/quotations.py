@@ -5,8 +5,8 @@ message quotes is normalised, hashed as one chain with its deeper levels and joi
 that reads the same, so short texts that many write are told apart by what they quote themselves.
 Where only parts are quoted, single lines are joined to a message that wrote them, and the latest
 such message is answered.  Of messages that read the same, the last one before the reply counts, so
-conversations that open with the same words stay apart.  The answers form threads, which are returned in reply order and
-without the quotes.
+conversations that open with the same words stay apart.  The answers form threads, which are returned
+in reply order and without the quotes.
 """
 
 from __future__ import annotations
@@ -31,12 +31,13 @@ def passage(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(plain), r"\s+", " "))
 
 
-def quoted_lines(messages: DataFrame) -> DataFrame:
-    """(message_id, level, passage) for every line with text; level 0 is the message's own."""
-    line = F.explode(F.split("text", "\n")).alias("line")
-    return (messages.select("message_id", line)
-            .select("message_id", quote_level(F.col("line")).alias("level"),
-                    passage(F.col("line")).alias("passage")).filter("passage <> ''"))
+def read_lines(messages: DataFrame) -> DataFrame:
+    """(message_id, lines): level and hashes of every line with text; level 0 is the message's own."""
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(
+        quote_level(x).alias("level"), passage(x).alias("passage"))), lambda x: x["passage"] != "")
+    return messages.select("message_id", F.transform(lines, lambda x: F.struct(
+        x["level"].alias("level"), F.xxhash64(x["passage"]).alias("key"),
+        F.hash(x["passage"]).alias("check"))).alias("lines"))
 
 
 def last_before(quotes: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
@@ -73,28 +74,28 @@ def last_before(quotes: DataFrame, sources: DataFrame, keys: list[str]) -> DataF
                     .alias("source_id")).filter("source_id IS NOT NULL"))
 
 
-def link_quotes(messages: DataFrame) -> DataFrame:
-    """(message_id, level, source_id, passages): which earlier messages each message quotes.
+def link_quotes(read: DataFrame, asking: DataFrame) -> DataFrame:
+    """(message_id, level, source_id, passages): which earlier messages those of ``asking`` quote.
 
-    ``messages`` has message_id, which rises with time, and text.  A passage belongs to the last
-    message before that wrote it; quotes of unknown or later text are left out.
+    Both have message_id, which rises with time, and lines.  A passage belongs to the last message of
+    ``read`` before that wrote it; quotes of unknown or later text are left out.
     """
-    lines = quoted_lines(messages).select(
-        "message_id", "level", F.xxhash64("passage").alias("key"), F.hash("passage").alias("check"))
-    found = last_before(lines.filter("level > 0"), lines.filter("level = 0"), ["key", "check"])
+    def lines(frame: DataFrame, own: bool) -> DataFrame:
+        some = F.filter("lines", lambda x: (x["level"] == 0) == F.lit(own))
+        return frame.select("message_id", F.inline(some))
+
+    found = last_before(lines(asking, False), lines(read, True).drop("level"), ["key", "check"])
     return (found.groupBy("message_id", "level", "source_id")
             .agg(F.count(F.lit(1)).alias("passages")))
 
 
-def quoted_messages(messages: DataFrame) -> DataFrame:
+def quoted_messages(read: DataFrame) -> DataFrame:
     """(message_id, parent_id) of messages that quote an earlier one as a whole.
 
-    Replies may leave out the deepest levels, so a message can be found by its text down to any
-    level.  Of messages that read the same down to there, the last one before the reply counts.
+    ``read`` has message_id and lines.  Replies may leave out the deepest levels, so a message can be
+    found by its text down to any level.  Of messages that read the same down to there, the last one
+    before the reply counts.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(
-        quote_level(x).alias("level"), passage(x).alias("passage"))), lambda x: x["passage"] != "")
-    read = messages.select("message_id", lines.alias("lines"))
     deepest = F.array_max(F.transform("lines", lambda x: x["level"]))
     keys = [F.xxhash64("chain").alias("key"), F.hash("chain").alias("check")]
     sources = (read.select("message_id", "lines", F.explode(F.sequence(F.lit(0), deepest))
@@ -103,8 +104,8 @@ def quoted_messages(messages: DataFrame) -> DataFrame:
                        .alias("chain")).filter(F.size("chain") > 0)
                .select("message_id", *keys))
     quotes = (read.filter(deepest > 0).select("message_id", F.transform(
-        F.filter("lines", lambda x: x["level"] > 0), lambda x: F.struct(
-            (x["level"] - 1).alias("level"), x["passage"].alias("passage"))).alias("chain"))
+        F.filter("lines", lambda x: x["level"] > 0),
+        lambda x: x.withField("level", x["level"] - 1)).alias("chain"))
               .select("message_id", *keys))
     return (last_before(quotes, sources, ["key", "check"]).groupBy("message_id")
             .agg(F.max("source_id").alias("parent_id")))
@@ -119,8 +120,10 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     one that it answers.  A null text stays null; rows that share a message_id share their place.
     """
     messages = stored(messages.select("message_id", "text"), "messages")
-    whole = stored(quoted_messages(messages), "quoted")
-    parts = (link_quotes(messages).filter("level = 1").join(whole, "message_id", "left_anti")
+    read = stored(read_lines(messages), "lines")
+    whole = stored(quoted_messages(read), "quoted")
+    # Only messages that quote no other one as a whole are looked up line by line.
+    parts = (link_quotes(read, read.join(whole, "message_id", "left_anti")).filter("level = 1")
              .groupBy("message_id").agg(F.max("source_id").alias("parent_id")))
     own = messages.select("message_id").distinct().join(whole.unionByName(parts), "message_id",
                                                         "left")
