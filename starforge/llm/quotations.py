@@ -127,19 +127,23 @@ def reply_threads(messages: DataFrame) -> DataFrame:
              .groupBy("message_id").agg(F.max("source_id").alias("parent_id")))
     own = messages.select("message_id").distinct().join(whole.unionByName(parts), "message_id",
                                                         "left")
-    # Each round doubles the number of answers that ``top`` lies above a message.
     place = stored(own.select("message_id", "parent_id",
                               F.coalesce("parent_id", "message_id").alias("top"),
                               F.col("parent_id").isNotNull().cast("int").alias("depth")), "threads")
-    while True:
-        above = place.filter("depth > 0").select(F.col("message_id").alias("top"),
-                                                 F.col("top").alias("higher"),
-                                                 F.col("depth").alias("more"))
-        if place.join(above, "top", "left_semi").isEmpty():
-            break
-        place = stored(place.join(above, "top", "left").select(
+    # Each round doubles the number of answers that ``top`` lies above a message.  Messages that have
+    # reached the start of their thread are set aside, so only the others are joined again.
+    arrived, climbing = place.filter("depth = 0"), place.filter("depth > 0")
+    while not climbing.isEmpty():
+        above = arrived.unionByName(climbing).filter("depth > 0").select(
+            F.col("message_id").alias("top"), F.col("top").alias("higher"),
+            F.col("depth").alias("more"))
+        moved = stored(climbing.join(above, "top", "left").select(
             "message_id", "parent_id", F.coalesce("higher", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("higher").isNotNull().alias("moved")), "threads")
+        arrived = arrived.unionByName(moved.filter("NOT moved").drop("moved"))
+        climbing = moved.filter("moved").drop("moved")
+    place = arrived
     plain = F.array_join(F.filter(F.split("text", "\n"), lambda x: quote_level(x) == 0), "\n")
     return (messages.select("message_id", F.trim(plain).alias("text")).join(place, "message_id")
             .select(F.col("top").alias("thread_id"), "depth", "message_id", "parent_id", "text"))

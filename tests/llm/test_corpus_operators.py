@@ -168,3 +168,17 @@ def test_conversations_with_the_same_opening_stay_apart(spark):
            for r in quotations.reply_threads(messages).collect()}
     expected = {k: (k - k % 3, k - 1 if k % 3 else None) for k in range(900)}
     assert got == expected | {1_000: (897, 897), 1_001: (897, 1_000)}
+
+
+def test_long_threads_keep_their_start_and_order(spark):
+    # Made-up turns: one thread of 37 messages beside ten short ones.
+    turns = ["turn 0"] + [f"> turn {i - 1}\nturn {i}" for i in range(1, 37)]
+    for i in range(10):
+        turns += [f"question {i}", f"> question {i}\nanswer {i}"]
+    messages = spark.createDataFrame(list(enumerate(turns)), "message_id long, text string")
+    got = {r.message_id: (r.thread_id, r.depth, r.parent_id)
+           for r in quotations.reply_threads(messages).collect()}
+    expected = {i: (0, i, i - 1 if i else None) for i in range(37)}
+    for i in range(37, 57, 2):
+        expected |= {i: (i, 0, None), i + 1: (i, 1, i)}
+    assert got == expected
