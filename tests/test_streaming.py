@@ -22,6 +22,23 @@ def land(spark, df, folder):
     df.coalesce(1).write.mode("overwrite").parquet(folder)
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, workdir):
+    few = 4 * spark.sparkContext.defaultParallelism
+    spark.range(few + 8).withColumn("file", F.col("id")).write.partitionBy("file").parquet(
+        f"{workdir}/landing")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(setting, 10_000)
+    run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
+    ingest_files(spark, run)
+    assert read_bronze(spark, run.target, run.schema_path).count() == few + 8
+    spark.sparkContext.setJobGroup("listing", "one listing")
+    spark.read.schema("id bigint").parquet(f"{workdir}/landing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= few for s in stages)
+
+
 def test_each_file_ingested_once(spark, workdir):
     run = IngestRun(f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt")
     ingest_files(spark, run)  # nothing has landed yet: no error, no table
