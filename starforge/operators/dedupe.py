@@ -1,8 +1,8 @@
 """Keep one row per key, chosen by an explicit order (latest arrival first).
 
-The window is filtered on ``row_number() = 1``, which Spark plans with a partial
-``WindowGroupLimit`` before the shuffle: every map task keeps only its best row per key, so even a
-key holding a large share of the rows sends one row per task across the network.
+The rows are dealt out by key before the window.  Left to itself, Spark looks for the best row per
+key in every map task first, and for that sorts the whole input of the task: many times the size of
+the Parquet files it reads, to drop the few repeats that lie there.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def greatest_first(columns: list[str]) -> list[Column]:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys`` value: the first row under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn("__pick", F.row_number().over(w))
+    return (df.repartition(*keys).withColumn("__pick", F.row_number().over(w))
               .filter(F.col("__pick") == 1)
               .drop("__pick"))
 

@@ -151,6 +151,15 @@ def test_latest_arrival_prefers_latest_then_greatest(spark):
     assert got == [(1, "c"), (2, "z")]
 
 
+def test_latest_arrival_sorts_no_whole_input_before_the_shuffle(spark, workdir):
+    spark.range(10).selectExpr("id AS k", "timestamp'2020-01-01' AS landed_at", "'f' AS landing_file"
+                               ).write.parquet(f"{workdir}/rows")
+    latest = latest_arrival(spark.read.parquet(f"{workdir}/rows"), ["k"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+
+
 def test_upsert_replaces_inserts_and_keeps(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     first = upsert_rows(target, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"),
