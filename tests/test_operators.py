@@ -160,6 +160,15 @@ def test_latest_arrival_sorts_no_whole_input_before_the_shuffle(spark, workdir):
     assert "Sort" not in plan.split("Exchange")[1]
 
 
+def test_upsert_with_given_keys_works_out_its_rows_once(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    raw = spark.createDataFrame([(2, "c"), (2, "d"), (3, "e")], "k int, v string")
+    rows = raw.groupBy("k").agg(F.max("v").alias("v")).withColumn("v", F.concat("v", F.lit("!")))
+    given = upsert_rows(target, rows, ["k"], raw.select("k"))
+    assert sorted(map(tuple, given.collect())) == [(1, "a"), (2, "d!"), (3, "e!")]
+    assert sorted(map(tuple, given.collect())) == sorted(map(tuple, upsert_rows(target, rows, ["k"]).collect()))
+
+
 def test_upsert_replaces_inserts_and_keeps(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     first = upsert_rows(target, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"),
