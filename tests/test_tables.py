@@ -1,5 +1,6 @@
 """The table store: snapshots, schema policies, insert-only loads and keyed upserts."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -22,6 +23,18 @@ def test_overwrite_policies_and_registration(spark, workdir):
     assert wh.read("silver", "t").columns == ["z"]
 
 
+def test_a_write_lets_spark_delete_the_shuffle_files_of_earlier_work(spark, workdir):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    spark.range(100_000).repartition(8, "id").write.parquet(f"{workdir}/earlier")
+    before = blocks.getAllFiles().size()
+    assert before > 0
+    Warehouse(spark, workdir).overwrite(spark.range(1), "gold", "t")
+    until = time.monotonic() + 20
+    while blocks.getAllFiles().size() >= before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert blocks.getAllFiles().size() < before
+
+
 def test_overwrite_reading_itself(spark, workdir):
     wh = Warehouse(spark, workdir)
     wh.overwrite(spark.createDataFrame([(1,), (2,)], "k int"), "gold", "t")
