@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.functions.expressions import (discounted_price, email_domain, full_name,
                                              lower_case, title_case, unit_price)
 from starforge.operators import ranking
-from starforge.operators.dedupe import latest_arrival
+from starforge.operators.dedupe import greatest_first, latest_arrival, latest_per_key
 from starforge.operators.history import as_of_join, change_log, scd2_versions, valid_at
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.merge import scd1_merge
@@ -341,3 +341,21 @@ def test_letters_map_one_by_one(spark):
     assert got == [("ßen", "ßen"), ("İsa Σοφοσ", "isa σοφοσ"), ("ﬁnn  O'neil", "ﬁnn  o'neil"),
                    ("ᾼδησ ῼ", "ᾳδησ ῳ"),
                    (None, None)]
+
+
+def test_latest_per_key_splits_large_tables_finely(spark):
+    """A session with few shuffle partitions must not make one task sort a large part of the table."""
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    small = ["spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for setting in small:
+        spark.conf.set(setting, "64KB")
+    try:
+        rows = spark.range(400_000).select((F.col("id") % 200_000).alias("key"), F.rand(1).alias("v"))
+        latest = latest_per_key(rows, ["key"], greatest_first(["v"]))
+        tasks = latest.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for setting in small:
+            spark.conf.unset(setting)
+    assert sum(t["count"] for t in tasks) == 200_000
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
