@@ -359,3 +359,15 @@ def test_latest_per_key_splits_large_tables_finely(spark):
             spark.conf.unset(setting)
     assert sum(t["count"] for t in tasks) == 200_000
     assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_latest_per_key_reads_tables_in_small_pieces(spark):
+    """A task keeps in memory what it deals out, so its share of a large table must stay small."""
+    largest = "spark.sql.files.maxPartitionBytes"
+    own = spark.newSession()
+    latest_per_key(own.range(1), ["id"], greatest_first(["id"]))
+    assert int(own.conf.get(largest)) <= 32 << 20
+    tuned = spark.newSession()
+    tuned.conf.set(largest, 64 << 20)
+    latest_per_key(tuned.range(1), ["id"], greatest_first(["id"]))
+    assert int(tuned.conf.get(largest)) == 64 << 20
