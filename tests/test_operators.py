@@ -371,3 +371,11 @@ def test_latest_per_key_reads_tables_in_small_pieces(spark):
     tuned.conf.set(largest, 64 << 20)
     latest_per_key(tuned.range(1), ["id"], greatest_first(["id"]))
     assert int(tuned.conf.get(largest)) == 64 << 20
+
+
+def test_latest_per_key_deals_rows_out_without_keeping_them(spark):
+    """With more parts than this, each task would hold its whole share of the table in memory."""
+    own = spark.newSession()
+    latest_per_key(own.range(1), ["id"], greatest_first(["id"]))
+    parts = int(own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+    assert parts == int(own.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
